@@ -1,8 +1,12 @@
 """Trial-list functions: comma-separated cells to arrays and array summaries.
 
 Every list is parsed once into an array column and summarised with Spark's
-higher-order array functions in the following projection, so the work stays in
-the scan stage: no explode, no regroup, no shuffle and no Python.
+higher-order array functions in the following projections, so the work stays
+in the scan stage: no explode, no regroup, no shuffle and no Python.
+
+Expressions are written as Spark SQL text and handed to the JVM in one call
+each; a feature table has thousands of expression nodes, and building them one
+Python call per node costs more than running the job on small inputs.
 """
 
 from __future__ import annotations
@@ -11,179 +15,223 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..spec import EPS, Contrast
-from .text import DECIMAL_PATTERN
+from .text import DECIMAL_SQL, q
+
+EMPTY = "CAST(array() AS array<double>)"
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def parse_lenient_sql(c: str) -> str:
+    return (f"transform(split({q(c)}, ',', -1), "
+            f"t -> CASE WHEN t RLIKE '{DECIMAL_SQL}' THEN CAST(t AS DOUBLE) END)")
 
 
-def parse_lenient(c) -> Column:
+def parse_lenient(c: str) -> Column:
     """Split on every comma; a numeric token becomes its value, any other token NULL.
 
     '1,,2,' -> [1, NULL, 2, NULL]; '1,x,2' -> [1, NULL, 2]; NULL -> NULL.
     The array length is always the number of commas plus one.
     """
-    return F.transform(F.split(_col(c), ",", -1),
-                       lambda t: F.when(t.rlike(DECIMAL_PATTERN), t.cast("double")))
+    return F.expr(parse_lenient_sql(c))
+
 
+def parse_strict_sql(c: str) -> str:
+    tokens = f"filter(split({q(c)}, ',', -1), t -> trim(t) != '')"
+    ok = f"forall({tokens}, t -> trim(t) RLIKE '{DECIMAL_SQL}' OR lower(trim(t)) = 'nan')"
+    values = f"transform({tokens}, t -> CASE WHEN lower(trim(t)) = 'nan' THEN NULL ELSE CAST(trim(t) AS DOUBLE) END)"
+    return f"CASE WHEN {q(c)} IS NOT NULL AND {ok} THEN {values} ELSE {EMPTY} END"
 
-def parse_strict(c) -> Column:
+
+def parse_strict(c: str) -> Column:
     """Drop blank tokens; any token that is neither numeric nor 'nan' empties the list.
 
     'nan' (any case) stays as a NULL element. A NULL cell gives an empty array.
     '1,,2,' -> [1, 2]; '1,x,2' -> []; '1,nan,2' -> [1, NULL, 2]; '-' -> [].
     """
-    tokens = F.filter(F.split(_col(c), ",", -1), lambda t: F.trim(t) != "")
-    ok = F.forall(tokens, lambda t: F.trim(t).rlike(DECIMAL_PATTERN) | (F.lower(F.trim(t)) == "nan"))
-    values = F.transform(tokens, lambda t: F.when(F.lower(F.trim(t)) != "nan", F.trim(t).cast("double")))
-    return F.when(_col(c).isNotNull() & ok, values).otherwise(F.array().cast("array<double>"))
-
-
-def _mean(arr: Column) -> Column:
-    """Mean of the non-NULL elements; NULL when there are none."""
-    acc = F.aggregate(
-        arr, F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
-        lambda a, x: F.when(x.isNull(), a).otherwise(
-            F.struct((a["s"] + x).alias("s"), (a["n"] + 1).alias("n"))),
-        lambda a: F.when(a["n"] > 0, a["s"] / a["n"]))
-    return acc
-
-
-def list_stat_stage1(name: str, source=None) -> list[Column]:
-    """First projection of the list statistics: token count and sorted valid values."""
-    arr = parse_lenient(source if source is not None else name)
-    return [arr.alias(f"__arr_{name}")]
-
-
-def list_stat_stage2(name: str) -> list[Column]:
-    arr = F.col(f"__arr_{name}")
-    return [F.coalesce(F.array_size(arr), F.lit(0)).alias(f"__cnt_{name}"),
-            F.array_sort(F.array_compact(arr)).alias(f"__srt_{name}")]
-
-
-def list_stat_stage3(name: str) -> list[Column]:
-    """Moments in one pass (Welford), so no lambda refers back to an outer mean."""
-    srt = F.col(f"__srt_{name}")
-    init = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("s"), F.lit(0.0).alias("m"), F.lit(0.0).alias("q"))
-
-    def step(a, x):
-        n1 = a["n"] + 1
-        m1 = a["m"] + (x - a["m"]) / n1
-        return F.struct(n1.alias("n"), (a["s"] + x).alias("s"), m1.alias("m"),
-                        (a["q"] + (x - a["m"]) * (x - m1)).alias("q"))
-
-    return [F.col(f"__cnt_{name}"), srt, F.aggregate(srt, init, step).alias(f"__mom_{name}")]
-
-
-def list_stat_outputs(name: str, out_prefix: str | None = None) -> list[Column]:
-    """The ten statistics of list ``name`` as ``<prefix>_<stat>`` columns."""
-    p = out_prefix or name
-    cnt = F.col(f"__cnt_{name}")
-    srt = F.col(f"__srt_{name}")
-    mom = F.col(f"__mom_{name}")
-    n = F.coalesce(mom["n"], F.lit(0))
-    has = n > 0
-    mean = F.when(has, mom["s"] / mom["n"])
-    std = F.when(has, F.sqrt(mom["q"] / mom["n"]))
-    half = F.floor(n / 2).cast("int")
-    median = (F.when(~has, F.lit(None).cast("double"))
-              .when(n % 2 == 1, F.get(srt, half))
-              .otherwise((F.get(srt, half - 1) + F.get(srt, half)) / 2.0))
+    return F.expr(parse_strict_sql(c))
+
+
+def mean_sql(arr: str) -> str:
+    """Mean of the non-NULL elements of an array expression; NULL when there are none."""
+    vals = f"array_compact({arr})"
+    return (f"CASE WHEN size({vals}) > 0 THEN "
+            f"aggregate({vals}, 0D, (a, x) -> a + x) / size({vals}) END")
+
+
+# ---- the ten list statistics -------------------------------------------------
+# Stages, each one projection: parse; count + sorted valid values; valid count
+# + sum; mean; squared deviations; outputs. A later stage reads the columns the
+# earlier one materialised, so nothing is parsed or sorted twice and the
+# variance lambda reads the mean as a column instead of recomputing it.
+
+def stage1(n: str) -> list[str]:
+    return [f"{parse_lenient_sql(n)} AS `__arr_{n}`"]
+
+
+def _stage2(n: str) -> list[str]:
+    return [f"coalesce(size(`__arr_{n}`), 0) AS `__cnt_{n}`",
+            f"sort_array(array_compact(`__arr_{n}`)) AS `__srt_{n}`"]
+
+
+def _stage3(n: str) -> list[str]:
+    return [f"`__cnt_{n}`", f"`__srt_{n}`",
+            f"coalesce(size(`__srt_{n}`), 0) AS `__n_{n}`",
+            f"aggregate(`__srt_{n}`, 0D, (a, x) -> a + x) AS `__sum_{n}`"]
+
+
+def _stage4(n: str) -> list[str]:
+    return [f"`__cnt_{n}`", f"`__srt_{n}`", f"`__n_{n}`", f"`__sum_{n}`",
+            f"CASE WHEN `__n_{n}` > 0 THEN `__sum_{n}` / `__n_{n}` END AS `__mean_{n}`"]
+
+
+def _stage5(n: str) -> list[str]:
+    return [f"`__cnt_{n}`", f"`__srt_{n}`", f"`__n_{n}`", f"`__sum_{n}`", f"`__mean_{n}`",
+            f"aggregate(`__srt_{n}`, 0D, (a, x) -> a + (x - `__mean_{n}`) * (x - `__mean_{n}`)) AS `__ss_{n}`"]
+
+
+def outputs(n: str, p: str | None = None) -> list[str]:
+    p = p or n
+    k = f"`__n_{n}`"
+    srt = f"`__srt_{n}`"
+    std = f"CASE WHEN {k} > 0 THEN sqrt(`__ss_{n}` / {k}) END"
+    median = (f"CASE WHEN {k} = 0 THEN CAST(NULL AS DOUBLE) "
+              f"WHEN {k} % 2 = 1 THEN get({srt}, {k} div 2) "
+              f"ELSE (get({srt}, {k} div 2 - 1) + get({srt}, {k} div 2)) / 2.0D END")
     return [
-        mean.alias(f"{p}_mean"),
-        std.alias(f"{p}_std"),
-        F.get(srt, 0).alias(f"{p}_min"),
-        F.when(has, F.get(srt, n - 1)).alias(f"{p}_max"),
-        median.alias(f"{p}_median"),
-        cnt.cast("int").alias(f"{p}_count"),
-        (cnt - n).cast("int").alias(f"{p}_nan_count"),
-        F.when(has, std / (mean + F.lit(EPS))).alias(f"{p}_cv"),
-        mom["s"].alias(f"{p}_sum"),
-        n.cast("int").alias(f"{p}_non_nan_count"),
+        f"`__mean_{n}` AS `{p}_mean`",
+        f"{std} AS `{p}_std`",
+        f"get({srt}, 0) AS `{p}_min`",
+        f"CASE WHEN {k} > 0 THEN get({srt}, {k} - 1) END AS `{p}_max`",
+        f"{median} AS `{p}_median`",
+        f"CAST(`__cnt_{n}` AS INT) AS `{p}_count`",
+        f"CAST(`__cnt_{n}` - {k} AS INT) AS `{p}_nan_count`",
+        f"CASE WHEN {k} > 0 THEN {std} / (`__mean_{n}` + {EPS}D) END AS `{p}_cv`",
+        f"`__sum_{n}` AS `{p}_sum`",
+        f"CAST({k} AS INT) AS `{p}_non_nan_count`",
     ]
 
 
+def keep_sql(keep) -> list[str]:
+    return [q(c) for c in keep]
+
+
 def list_stats(df, lists, keep=()):
-    """Add the ten statistics of every list in ``lists`` to ``df``.
+    """Add the ten statistics ``<list>_<stat>`` of every list in ``lists``.
 
-    Four narrow projections: parse, sort valid values, one-pass moments, outputs.
-    ``keep`` names the other columns to carry through.
+    mean, std (population), min, max, median (middle two averaged), count (all
+    tokens), nan_count (non-numeric tokens), cv = std / (mean + 1e-6), sum and
+    non_nan_count. A NULL cell gives counts 0 and NULL elsewhere; a cell with no
+    numeric token keeps its counts and sum 0.
     """
-    keep = list(keep)
-    s1 = df.select(*keep, *[c for n in lists for c in list_stat_stage1(n)])
-    s2 = s1.select(*keep, *[c for n in lists for c in list_stat_stage2(n)])
-    s3 = s2.select(*keep, *[c for n in lists for c in list_stat_stage3(n)])
-    return s3.select(*keep, *[c for n in lists for c in list_stat_outputs(n)])
+    return run_chain(df, keep, [list_group(n) for n in lists])
+
+
+# ---- staged chains -----------------------------------------------------------
+# A feature group is a list of CHAIN_LENGTH stages; each stage is the list of SQL
+# expressions the group contributes to one projection (columns it still needs
+# later are passed through by name). ``run_chain`` runs all groups side by side,
+# so a whole feature table is CHAIN_LENGTH narrow projections.
+
+CHAIN_LENGTH = 6
+
+
+def list_group(n: str) -> list[list[str]]:
+    """The ten statistics of list ``n`` as a staged group."""
+    return [stage1(n), _stage2(n), _stage3(n), _stage4(n), _stage5(n), outputs(n)]
+
+
+def passthrough_group(exprs: list[str], names: list[str]) -> list[list[str]]:
+    """A group computed in the first stage and carried unchanged to the end."""
+    carried = [q(n) for n in names]
+    return [exprs] + [carried] * (CHAIN_LENGTH - 1)
 
 
-def contrast_stage1(spec: Contrast) -> list[Column]:
-    """Strictly parsed aligned lists of a Stroop-style subtest."""
-    cols = [parse_strict(spec.condition).alias(f"__c_{spec.prefix}"),
-            parse_strict(spec.time).alias(f"__t_{spec.prefix}")]
-    if spec.response is not None:
-        cols.append(parse_strict(spec.response).alias(f"__r_{spec.prefix}"))
-    return cols
+def run_chain(df, keep, groups):
+    """Run staged groups side by side beside the ``keep`` columns."""
+    k = keep_sql(keep)
+    out = df
+    for i in range(CHAIN_LENGTH):
+        out = out.selectExpr(*k, *[e for g in groups for e in g[i]])
+    return out
 
 
-def contrast_outputs(spec: Contrast) -> list[Column]:
-    """Interference (incongruent minus congruent mean time) and three accuracies.
+def strict_tokens_sql(c: str) -> str:
+    """Non-blank comma tokens of a cell (NULL for a NULL cell)."""
+    return f"filter(split({q(c)}, ',', -1), t -> trim(t) != '')"
 
-    Unequal list lengths make all four NULL; all-empty lists give accuracies 0.
+
+def strict_values_sql(tokens: str) -> str:
+    """Strict values from staged tokens: empty if any token is neither numeric nor 'nan'."""
+    ok = f"forall({tokens}, t -> trim(t) RLIKE '{DECIMAL_SQL}' OR lower(trim(t)) = 'nan')"
+    values = f"transform({tokens}, t -> CASE WHEN lower(trim(t)) = 'nan' THEN NULL ELSE CAST(trim(t) AS DOUBLE) END)"
+    return f"CASE WHEN {ok} THEN {values} ELSE {EMPTY} END"
+
+
+def _codes(codes) -> str:
+    return ", ".join(f"{float(v)}D" for v in codes)
+
+
+def contrast_group(spec: Contrast) -> list[list[str]]:
+    """Stroop interference and three accuracies of a subtest, as a staged group.
+
+    Lists are parsed strictly. Unequal list lengths make all four outputs NULL;
+    all-empty lists give accuracies 0. ``stroop_delta`` is the mean incongruent
+    time minus the mean congruent time, NULL when either side has no time.
     """
     p = spec.prefix
-    c = F.col(f"__c_{p}")
-    t = F.col(f"__t_{p}")
-    has_resp = spec.response is not None
-    r = F.col(f"__r_{p}") if has_resp else None
-    same = F.array_size(c) == F.array_size(t)
-    if has_resp:
-        same = same & (F.array_size(c) == F.array_size(r))
-        z = F.arrays_zip(c.alias("c"), r.alias("r"), t.alias("t"))
+    roles = [("c", spec.condition), ("t", spec.time)] + ([("r", spec.response)] if spec.response else [])
+    s1 = [f"{strict_tokens_sql(src)} AS `__k{r}_{p}`" for r, src in roles]
+    s2 = [f"{strict_values_sql(f'`__k{r}_{p}`')} AS `__{r}_{p}`" for r, _ in roles]
+    sizes = [f"size(`__{r}_{p}`)" for r, _ in roles]
+    same = " AND ".join(f"{sizes[0]} = {x}" for x in sizes[1:])
+    zipped = f"arrays_zip({', '.join(f'`__{r}_{p}`' for r, _ in roles)})"
+    s3 = [f"{zipped} AS `__z_{p}`", f"{same} AS `__same_{p}`", f"{sizes[0]} AS `__len_{p}`"]
+    fc, ft = f"e.`__c_{p}`", f"e.`__t_{p}`"
+    carry = [f"`__same_{p}`", f"`__len_{p}`"]
+    s4 = carry + [f"filter(`__z_{p}`, e -> {fc} IN ({_codes(spec.congruent)})) AS `__con_{p}`",
+                  f"filter(`__z_{p}`, e -> {fc} IN ({_codes(spec.incongruent)})) AS `__inc_{p}`"]
+    if spec.response:
+        fr = f"e.`__r_{p}`"
+        ok_con = ok_inc = f"{fr} = 1D"
     else:
-        z = F.arrays_zip(c.alias("c"), t.alias("t"))
-
-    def in_set(x, codes):
-        return x.isin(*[float(v) for v in codes])
-
-    def is_correct(e, side_codes, correct_codes):
-        if has_resp:
-            return in_set(e["c"], side_codes) & (e["r"] == 1.0)
-        return in_set(e["c"], correct_codes)
-
-    con = F.filter(z, lambda e: in_set(e["c"], spec.congruent))
-    incon = F.filter(z, lambda e: in_set(e["c"], spec.incongruent))
-    con_ok = F.array_size(F.filter(z, lambda e: is_correct(e, spec.congruent, spec.correct_congruent)))
-    incon_ok = F.array_size(F.filter(z, lambda e: is_correct(e, spec.incongruent, spec.correct_incongruent)))
-    con_t = _mean(F.transform(con, lambda e: e["t"]))
-    incon_t = _mean(F.transform(incon, lambda e: e["t"]))
-    n = F.array_size(c)
-    return [
-        F.when(same, incon_t - con_t).alias(f"{p}_stroop_delta"),
-        F.when(same, con_ok / (F.array_size(con) + F.lit(EPS))).alias(f"{p}_con_accuracy"),
-        F.when(same, incon_ok / (F.array_size(incon) + F.lit(EPS))).alias(f"{p}_incon_accuracy"),
-        F.when(same, (con_ok + incon_ok) / (n + F.lit(EPS))).alias(f"{p}_total_accuracy"),
+        ok_con = f"{fc} IN ({_codes(spec.correct_congruent)})"
+        ok_inc = f"{fc} IN ({_codes(spec.correct_incongruent)})"
+    s5 = carry + [
+        f"size(`__con_{p}`) AS `__ncon_{p}`", f"size(`__inc_{p}`) AS `__ninc_{p}`",
+        f"size(filter(`__con_{p}`, e -> {ok_con})) AS `__kcon_{p}`",
+        f"size(filter(`__inc_{p}`, e -> {ok_inc})) AS `__kinc_{p}`",
+        f"array_compact(transform(`__con_{p}`, e -> {ft})) AS `__tcon_{p}`",
+        f"array_compact(transform(`__inc_{p}`, e -> {ft})) AS `__tinc_{p}`"]
+
+    def mean(a):
+        return f"CASE WHEN size({a}) > 0 THEN aggregate({a}, 0D, (x, y) -> x + y) / size({a}) END"
+
+    same_c, eps = f"`__same_{p}`", f"{EPS}D"
+    s6 = [
+        f"CASE WHEN {same_c} THEN {mean(f'`__tinc_{p}`')} - {mean(f'`__tcon_{p}`')} END AS `{p}_stroop_delta`",
+        f"CASE WHEN {same_c} THEN `__kcon_{p}` / (`__ncon_{p}` + {eps}) END AS `{p}_con_accuracy`",
+        f"CASE WHEN {same_c} THEN `__kinc_{p}` / (`__ninc_{p}` + {eps}) END AS `{p}_incon_accuracy`",
+        f"CASE WHEN {same_c} THEN (`__kcon_{p}` + `__kinc_{p}`) / (`__len_{p}` + {eps}) END AS `{p}_total_accuracy`",
     ]
+    return [s1, s2, s3, s4, s5, s6]
 
 
-def error_ratio_stage1(name: str) -> Column:
-    return parse_strict(name).alias(f"__e_{name}")
-
-
-def error_ratio_output(name: str, wrong: tuple[int, ...]) -> Column:
-    """Share of wrong codes in a strictly parsed list; NULL for an empty list."""
-    arr = F.col(f"__e_{name}")
-    n = F.array_size(arr)
-    bad = F.array_size(F.filter(arr, lambda x: x.isin(*[float(v) for v in wrong])))
-    return F.when(n > 0, bad / (n + F.lit(EPS))).alias(f"{name}_incorrect_ratio")
+def error_ratio_group(name: str, wrong: tuple[int, ...]) -> list[list[str]]:
+    """Share of wrong codes in a strictly parsed list (NULL when the list is empty)."""
+    a = f"`__e_{name}`"
+    out = f"`{name}_incorrect_ratio`"
+    s1 = [f"{strict_tokens_sql(name)} AS `__ek_{name}`"]
+    s2 = [f"{strict_values_sql(f'`__ek_{name}`')} AS {a}"]
+    s3 = [f"CASE WHEN size({a}) > 0 THEN size(filter({a}, x -> x IN ({_codes(wrong)}))) "
+          f"/ (size({a}) + {EPS}D) END AS {out}"]
+    return [s1, s2, s3, [out], [out], [out]]
 
 
-def mean_of_numeric_tokens(c) -> Column:
+def mean_of_numeric_tokens(c: str) -> Column:
     """Mean of a list's numeric tokens (NULL when there are none)."""
-    return _mean(parse_lenient(c))
+    return F.expr(mean_sql(parse_lenient_sql(c)))
 
 
 def pooled_mean(cols) -> Column:
     """Mean of all numeric tokens pooled over several list cells of one row."""
-    arrays = [F.coalesce(parse_lenient(c), F.array().cast("array<double>")) for c in cols]
-    return _mean(F.concat(*arrays))
+    arrays = ", ".join(f"coalesce({parse_lenient_sql(c)}, {EMPTY})" for c in cols)
+    return F.expr(mean_sql(f"concat({arrays})"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from .. import spec
 from ..functions import lists as L
-from ..functions.text import date_month, date_year, decode_age, fractional_year, to_number
+from ..functions.text import date_month, date_year, decode_age, fractional_year, q, to_number
 from ..operators.featurize import featurize, feature_columns
-from ..sources.tables import read_sittings, read_optional_sittings, tagged_sittings
+from ..sources.tables import read_sittings, read_optional_sittings, spread, tagged_sittings
 
 
 def age_band_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +52,15 @@ STAT_FIELDS = [("mean", "double"), ("std", "double"), ("min", "double"), ("max",
 
 def _long_list_stats(df: DataFrame, layout: spec.Layout, narrow: bool = False) -> DataFrame:
     """One row per sitting and list with its ten statistics (unpivot without shuffle)."""
-    wide = L.list_stats(df, layout.lists, keep=["test_id"])
+    wide = L.list_stats(spread(df), layout.lists, keep=["test_id"])
 
     def typed(n, s, t):
-        c = F.col(f"{n}_{s}")
-        return c.cast("float" if narrow and t == "double" else t).alias(s)
+        t = "float" if narrow and t == "double" else t
+        return f"'{s}', CAST({q(n + '_' + s)} AS {t})"
 
-    rows = F.array(*[F.struct(F.lit(n).alias("list"), *[typed(n, s, t) for s, t in STAT_FIELDS])
-                     for n in layout.lists])
-    return wide.select("test_id", F.inline(rows))
+    rows = ", ".join(f"named_struct('list', '{n}', {', '.join(typed(n, s, t) for s, t in STAT_FIELDS)})"
+                     for n in layout.lists)
+    return wide.selectExpr("test_id", f"inline(array({rows}))")
 
 
 def a_list_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,7 @@ def narrow_list_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contrast(df: DataFrame, layout: spec.Layout) -> DataFrame:
-    s1 = df.select("test_id", *L.contrast_stage1(layout.contrast))
-    return s1.select("test_id", *L.contrast_outputs(layout.contrast))
+    return L.run_chain(df, ["test_id"], [L.contrast_group(layout.contrast)])
 
 
 def a4_stroop_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +98,7 @@ def b_error_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of wrong codes in nine B code lists of each sitting."""
     b = read_sittings(spark, data_dir, "B")
     errs = spec.B.error_lists
-    s1 = b.select("test_id", *[L.error_ratio_stage1(n) for n in errs])
-    return s1.select("test_id", *[L.error_ratio_output(n, codes) for n, codes in errs.items()])
+    return L.run_chain(b, ["test_id"], [L.error_ratio_group(n, codes) for n, codes in errs.items()])
 
 
 ALL_SCORES = spec.A.scores + spec.B.scores
@@ -121,7 +119,7 @@ def _featurize_job(spark: SparkSession, data_dir: str, test: str) -> DataFrame:
     if test not in frames:
         from ..sources.tables import empty_sittings
         return featurize(empty_sittings(spark, test), spec.LAYOUTS[test])
-    return featurize(frames[test], spec.LAYOUTS[test])
+    return featurize(spread(frames[test]), spec.LAYOUTS[test])
 
 
 def featurize_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +142,10 @@ def raw_sittings_union(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for test, df in frames.items():
         present = set(spec.LAYOUTS[test].columns)
-        vals = [F.col(c) if c in present else F.lit(None).cast("string") for c in names]
-        parts.append(df.select("test_id", "primary_key", "age", "test_date",
-                               F.map_from_arrays(F.array(*[F.lit(n) for n in names]),
-                                                 F.array(*vals)).alias("fields")))
+        keys = ", ".join(f"'{n}'" for n in names)
+        vals = ", ".join(q(c) if c in present else "CAST(NULL AS STRING)" for c in names)
+        parts.append(df.selectExpr("test_id", "primary_key", "age", "test_date",
+                                   f"map_from_arrays(array({keys}), array({vals})) AS fields"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

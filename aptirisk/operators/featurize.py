@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import spec
 from ..functions import lists as L
-from ..functions.text import date_month, date_year, decode_age, fractional_year, to_number
+from ..functions.text import date_month, date_year, decode_age, fractional_year, q, to_number, to_number_sql
 
 
 def identity_columns() -> list[Column]:
@@ -24,35 +24,30 @@ def identity_columns() -> list[Column]:
             date_month("test_date").alias("test_date_month")]
 
 
+def feature_groups(layout: spec.Layout) -> list[list[list[str]]]:
+    """The staged feature groups of one layout: scores, list statistics, contrast, error ratios."""
+    groups = [L.passthrough_group([f"{to_number_sql(c)} AS {q(c)}" for c in layout.scores], list(layout.scores))]
+    groups += [L.list_group(n) for n in layout.lists]
+    groups.append(L.contrast_group(layout.contrast))
+    groups += [L.error_ratio_group(n, codes) for n, codes in layout.error_lists.items()]
+    return groups
+
+
 def feature_columns(df: DataFrame, layout: spec.Layout, keep: list[str]) -> DataFrame:
     """Wide per-sitting features of one layout, beside the ``keep`` columns.
 
     Output columns: ``keep`` then ``layout.feature_names()`` (all doubles except
-    the integer list counts).
+    the integer list counts). Six narrow projections in the scan stage.
     """
-    scores = [to_number(c).alias(c) for c in layout.scores]
-    stage1 = (
-        [F.col(c) for c in keep] + scores
-        + [c for n in layout.lists for c in L.list_stat_stage1(n)]
-        + L.contrast_stage1(layout.contrast)
-        + [L.error_ratio_stage1(n) for n in layout.error_lists]
-    )
-    s1 = df.select(*stage1)
-    carry = keep + list(layout.scores)
-    derived = ([c for c in L.contrast_outputs(layout.contrast)]
-               + [L.error_ratio_output(n, codes) for n, codes in layout.error_lists.items()])
-    s2 = s1.select(*carry, *derived, *[c for n in layout.lists for c in L.list_stat_stage2(n)])
-    carry2 = carry + [f"{layout.contrast.prefix}_{s}" for s in spec.CONTRAST_OUTPUTS] + \
-        [f"{n}_incorrect_ratio" for n in layout.error_lists]
-    s3 = s2.select(*carry2, *[c for n in layout.lists for c in L.list_stat_stage3(n)])
-    s4 = s3.select(*carry2, *[c for n in layout.lists for c in L.list_stat_outputs(n)])
-    return s4.select(*keep, *layout.feature_names())
+    out = L.run_chain(df, keep, feature_groups(layout))
+    return out.selectExpr(*L.keep_sql(keep + layout.feature_names()))
 
 
 def features_map(names: list[str]) -> Column:
     """A ``map<string,double>`` holding every name, NULL values kept as entries."""
-    return F.map_from_arrays(F.array(*[F.lit(n) for n in names]),
-                             F.array(*[F.col(n).cast("double") for n in names]))
+    keys = ", ".join(f"'{n}'" for n in names)
+    vals = ", ".join(f"CAST({q(n)} AS DOUBLE)" for n in names)
+    return F.expr(f"map_from_arrays(array({keys}), array({vals}))")
 
 
 def featurize(df: DataFrame, layout: spec.Layout) -> DataFrame:

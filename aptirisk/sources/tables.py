@@ -61,6 +61,19 @@ def read_sittings(spark: SparkSession, data_dir: str, test: str, fmt: str = "par
     return raw.select(*cols)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    The list parsing is CPU-heavy. On a large input the file splits already
+    give many tasks and this is a no-op; a small input stored as one row group
+    would otherwise be parsed by a single task.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_optional_sittings(spark: SparkSession, data_dir: str, fmt: str = "parquet"
                            ) -> dict[str, DataFrame]:
     """Sittings of both types; a missing source counts as empty, both missing is an error."""
