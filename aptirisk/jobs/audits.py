@@ -57,7 +57,7 @@ def _bad_cell(name: str, layout: spec.Layout) -> Column:
     if name in ("test_id", "primary_key"):
         return F.lit(False)
     if name == "age":
-        return decode_age(c).isNull()
+        return decode_age(name).isNull()
     if name == "test_date":
         return ~c.rlike(MONTH_PATTERN)
     if name in layout.scores:

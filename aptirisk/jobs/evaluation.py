@@ -132,6 +132,17 @@ def prediction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def blend_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weight mean of the three stored scores per sitting (regressor clipped first)."""
+    return distinct_scores(spark, data_dir).select("test_id", mean_blend(MODELS).alias("blend"))
+
+
+def blend_weighted(spark: SparkSession, data_dir: str, weights: dict | None = None) -> DataFrame:
+    """Shipped-weight sum of the three stored scores (not renormalised), clipped to [0, 1]."""
+    weights = weights or spec.SHIPPED_WEIGHTS
+    return distinct_scores(spark, data_dir).select("test_id", weighted_blend(weights).alias("blend"))
+
+
 # ---- calibration -------------------------------------------------------------
 
 def fit_calibrators(scored_long: DataFrame, models=MODELS) -> dict:
