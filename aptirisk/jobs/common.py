@@ -39,4 +39,8 @@ def labelled_rows(spark: SparkSession, data_dir: str, columns, spine: str = "tra
     """
     labels = read_table(spark, data_dir, spine).select(*spine_cols)
     sittings = tagged_sittings(spark, data_dir, columns=columns)
-    return labels.join(sittings, on="test_id", how="left")
+    rows = labels.join(sittings, on="test_id", how="left")
+    if "test_date_numeric" in rows.columns:
+        # An unmatched spine row has no test month: its date is unknown (0), like a bad month.
+        rows = rows.withColumn("test_date_numeric", F.coalesce(F.col("test_date_numeric"), F.lit(0.0)))
+    return rows

@@ -175,3 +175,93 @@ def risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     df = tagged_sittings(spark, data_dir,
                          columns=lambda lay: [F.col("test_id"), *_scores_or_null(lay, spec.RISK_INDEX_SCORES)])
     return df.select("test_id", F.col("source").alias("test"), *risk_index_columns())
+
+
+# ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
+
+from . import sqlparts as S  # noqa: E402
+
+AGE_BAND_DECODE_SQL = (
+    f"SELECT test_id, source AS test, age AS age_text, CAST({S.age('age')} AS INTEGER) AS age FROM ("
+    + S.sittings_union("test_id, age", "test_id, age") + ")")
+
+TEST_MONTH_DECODE_SQL = (
+    "SELECT test_id, source AS test, test_date, "
+    "CASE WHEN regexp_full_match(substring(test_date, 1, 4), '" + S.DEC + "') "
+    "THEN CAST(trunc(CAST(substring(test_date, 1, 4) AS DOUBLE)) AS INTEGER) END AS year, "
+    "CASE WHEN regexp_full_match(substring(test_date, 5), '" + S.DEC + "') "
+    "THEN CAST(trunc(CAST(substring(test_date, 5) AS DOUBLE)) AS INTEGER) END AS month, "
+    f"{S.frac_year('test_date')} AS year_fraction FROM ("
+    + S.sittings_union("test_id, test_date", "test_id, test_date") + ")")
+
+
+def _list_stats_sql(table: str, layout: spec.Layout, float_type: str = "DOUBLE") -> str:
+    cols = ", ".join(layout.lists)
+    tok = "string_split(cell, ',')"
+    vals = S.values("cell")
+    return f"""
+    SELECT test_id, list,
+      CAST(list_avg(v) AS {float_type}) AS mean, CAST(list_stddev_pop(v) AS {float_type}) AS std,
+      CAST(list_min(v) AS {float_type}) AS min, CAST(list_max(v) AS {float_type}) AS max,
+      CAST(list_median(v) AS {float_type}) AS median,
+      CAST(coalesce(len({tok}), 0) AS INTEGER) AS count,
+      CAST(coalesce(len({tok}), 0) - coalesce(len(v), 0) AS INTEGER) AS nan_count,
+      CAST(list_stddev_pop(v) / (list_avg(v) + 0.000001) AS {float_type}) AS cv,
+      CAST(CASE WHEN cell IS NULL THEN NULL ELSE coalesce(list_sum(v), 0) END AS {float_type}) AS sum,
+      CAST(coalesce(len(v), 0) AS INTEGER) AS non_nan_count
+    FROM (SELECT test_id, list, cell, {vals} AS v FROM (
+      SELECT test_id, list, cell FROM {table} UNPIVOT INCLUDE NULLS (cell FOR list IN ({cols}))))"""
+
+
+A_LIST_STATS_SQL = _list_stats_sql("a_sittings", spec.A)
+B_LIST_STATS_SQL = _list_stats_sql("b_sittings", spec.B)
+NARROW_LIST_STATS_SQL = (_list_stats_sql("a_sittings", spec.A, "FLOAT") + " UNION ALL "
+                         + _list_stats_sql("b_sittings", spec.B, "FLOAT"))
+
+SCORE_COERCION_SQL = "SELECT test_id, source AS test, " + ", ".join(ALL_SCORES) + " FROM (" + S.sittings_union(
+    "test_id, " + ", ".join(f"{S.num(c) if c in spec.A.scores else 'CAST(NULL AS DOUBLE)'} AS {c}" for c in ALL_SCORES),
+    "test_id, " + ", ".join(f"{S.num(c) if c in spec.B.scores else 'CAST(NULL AS DOUBLE)'} AS {c}" for c in ALL_SCORES),
+) + ")"
+
+RISK_INTERACTIONS_SQL = ("SELECT test_id, test, " + ", ".join(
+    f"{a} * {b} AS {o}" for o, (a, b) in spec.RISK_PRODUCTS.items()) + " FROM (" + SCORE_COERCION_SQL + ")")
+
+RISK_INDEX_SQL = ("SELECT test_id, test, s AS risk_index_sum, s / 16.0 AS risk_index_mean FROM (SELECT test_id, test, "
+                  + " + ".join(f"coalesce({c}, 0)" for c in spec.RISK_INDEX_SCORES) + " AS s FROM ("
+                  + SCORE_COERCION_SQL + "))")
+
+_STRICT = ("CASE WHEN list_bool_and(list_transform(list_filter(string_split({c}, ','), lambda t: trim(t) != ''), "
+           "lambda t: regexp_full_match(trim(t), '" + S.DEC + "') OR lower(trim(t)) = 'nan')) IS NOT FALSE "
+           "AND {c} IS NOT NULL THEN list_transform(list_filter(string_split({c}, ','), lambda t: trim(t) != ''), "
+           "lambda t: CASE WHEN lower(trim(t)) = 'nan' THEN NULL ELSE CAST(trim(t) AS DOUBLE) END) "
+           "ELSE CAST([] AS DOUBLE[]) END")
+
+
+def strict_sql(c: str) -> str:
+    return _STRICT.replace("{c}", c)
+
+
+B_ERROR_RATIOS_SQL = "SELECT test_id, " + ", ".join(
+    f"CASE WHEN len({strict_sql(n)}) > 0 THEN len(list_filter({strict_sql(n)}, lambda x: x IN "
+    f"({', '.join(str(float(v)) for v in codes)}))) / (len({strict_sql(n)}) + 0.000001) END AS {n}_incorrect_ratio"
+    for n, codes in spec.B.error_lists.items()) + " FROM b_sittings"
+
+A4_STROOP_FEATURES_SQL = f"""
+SELECT test_id,
+  CASE WHEN same THEN list_avg(list_filter(list_transform(list_zip(c, t), lambda e: CASE WHEN e[1] = 2 THEN e[2] END), lambda x: x IS NOT NULL))
+     - list_avg(list_filter(list_transform(list_zip(c, t), lambda e: CASE WHEN e[1] = 1 THEN e[2] END), lambda x: x IS NOT NULL)) END AS a4_stroop_delta,
+  CASE WHEN same THEN len(list_filter(list_zip(c, r), lambda e: e[1] = 1 AND e[2] = 1)) / (len(list_filter(c, lambda x: x = 1)) + 0.000001) END AS a4_con_accuracy,
+  CASE WHEN same THEN len(list_filter(list_zip(c, r), lambda e: e[1] = 2 AND e[2] = 1)) / (len(list_filter(c, lambda x: x = 2)) + 0.000001) END AS a4_incon_accuracy,
+  CASE WHEN same THEN len(list_filter(list_zip(c, r), lambda e: e[1] IN (1, 2) AND e[2] = 1)) / (len(c) + 0.000001) END AS a4_total_accuracy
+FROM (SELECT test_id, c, r, t, len(c) = len(r) AND len(c) = len(t) AS same FROM (
+  SELECT test_id, {strict_sql('a4_1')} AS c, {strict_sql('a4_3')} AS r, {strict_sql('a4_5')} AS t FROM a_sittings))"""
+
+B4_STROOP_FEATURES_SQL = f"""
+SELECT test_id,
+  CASE WHEN same THEN list_avg(list_filter(list_transform(list_zip(c, t), lambda e: CASE WHEN e[1] IN (3, 4, 5, 6) THEN e[2] END), lambda x: x IS NOT NULL))
+     - list_avg(list_filter(list_transform(list_zip(c, t), lambda e: CASE WHEN e[1] IN (1, 2) THEN e[2] END), lambda x: x IS NOT NULL)) END AS b4_stroop_delta,
+  CASE WHEN same THEN len(list_filter(c, lambda x: x = 1)) / (len(list_filter(c, lambda x: x IN (1, 2))) + 0.000001) END AS b4_con_accuracy,
+  CASE WHEN same THEN len(list_filter(c, lambda x: x IN (3, 5))) / (len(list_filter(c, lambda x: x IN (3, 4, 5, 6))) + 0.000001) END AS b4_incon_accuracy,
+  CASE WHEN same THEN len(list_filter(c, lambda x: x IN (1, 3, 5))) / (len(c) + 0.000001) END AS b4_total_accuracy
+FROM (SELECT test_id, c, t, len(c) = len(t) AS same FROM (
+  SELECT test_id, {strict_sql('b4_1')} AS c, {strict_sql('b4_2')} AS t FROM b_sittings))"""

@@ -201,3 +201,82 @@ def test_type_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (labels.select("test_id", F.lit("train").alias("origin"), "test")
             .unionByName(requests.select("test_id", F.lit("request").alias("origin"), "test")))
     return indexer.transform(rows).select("test_id", "origin", "test", "test_index")
+
+
+# ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
+
+from . import sqlparts as S  # noqa: E402
+
+_BASE = S.labelled_base()
+
+ATTACH_FEATURES_SQL = (
+    "SELECT l.test_id, l.test, l.label, s.source, s.primary_key, s.age AS age_text, s.test_date "
+    "FROM train_labels l LEFT JOIN (" + S.sittings_union("test_id, primary_key, age, test_date",
+                                                         "test_id, primary_key, age, test_date")
+    + ") s ON l.test_id = s.test_id")
+
+
+def _lag_sql(values, order, select_tail: str) -> str:
+    ordcols = ["test_date_numeric", "test_id"] + [c for c in list(order) + list(values)
+                                                  if c not in ("test_date_numeric", "test_id")]
+    ob = ", ".join(f"{c} ASC NULLS FIRST" for c in dict.fromkeys(ordcols))
+    lags = ", ".join(f"CASE WHEN primary_key IS NULL THEN NULL ELSE lag({v}) OVER "
+                     f"(PARTITION BY primary_key ORDER BY {ob}) END AS prev_{v}" for v in values)
+    return f"SELECT *, {lags} FROM ({_BASE})" if not select_tail else \
+        f"SELECT {select_tail} FROM (SELECT *, {lags} FROM ({_BASE}))"
+
+
+LAG_FEATURES_SQL = _lag_sql(spec.LAG_VALUES, (), "test_id, primary_key, label, " + ", ".join(
+    f"prev_{v}" for v in spec.LAG_VALUES))
+
+TEST_GAP_SQL = _lag_sql(("test_date_numeric",), (), (
+    "test_id, primary_key, test_date_numeric, prev_test_date_numeric, "
+    "CASE WHEN prev_test_date_numeric > 0 THEN test_date_numeric - prev_test_date_numeric END AS test_gap_time"))
+
+DELTA_FEATURES_SQL = _lag_sql(DELTA_ORDER, DELTA_ORDER, "test_id, primary_key, " + ", ".join(
+    f"{v} - prev_{v} AS {o}" for o, v in spec.DELTA_VALUES.items()))
+
+_PROFILE = f"""
+SELECT primary_key, count(*) AS pk_test_count,
+  min(CASE WHEN test_date_numeric > 0 THEN test_date_numeric END) AS pk_first_test_date,
+  max(CASE WHEN test_date_numeric > 0 THEN test_date_numeric END) AS pk_last_test_date,
+  avg(age) AS pk_mean_age, min(age) AS pk_min_age, max(age) AS pk_max_age,
+  max(CASE WHEN test_date_numeric > 0 THEN test_date_numeric END)
+    - min(CASE WHEN test_date_numeric > 0 THEN test_date_numeric END) AS pk_test_duration,
+  max(age) - min(age) AS pk_age_range,
+  count(*) FILTER (WHERE test = 'A') AS pk_a_test_count, count(*) FILTER (WHERE test = 'B') AS pk_b_test_count
+FROM ({_BASE}) WHERE primary_key IS NOT NULL GROUP BY primary_key"""
+
+PERSON_PROFILE_SQL = _PROFILE
+
+ATTACH_PROFILE_SQL = (f"SELECT b.test_id, b.primary_key, " + ", ".join(f"p.{c}" for c in spec.PROFILE_COLUMNS)
+                      + f" FROM ({_BASE}) b LEFT JOIN ({_PROFILE}) p ON b.primary_key = p.primary_key")
+
+REACTION_TIME_CHANGE_SQL = f"""
+SELECT test_id, primary_key, test_date_numeric, mean_rt, prev_mean_rt, mean_rt - prev_mean_rt AS rt_change,
+  CASE WHEN prev_date > 0 THEN test_date_numeric - prev_date END AS gap_years
+FROM (SELECT *,
+  CASE WHEN primary_key IS NULL THEN NULL ELSE lag(mean_rt) OVER w END AS prev_mean_rt,
+  CASE WHEN primary_key IS NULL THEN NULL ELSE lag(test_date_numeric) OVER w END AS prev_date
+  FROM ({S.sittings_union(
+      "test_id, primary_key, " + S.frac_year("test_date") + " AS test_date_numeric, list_avg("
+      + " || ".join(f"coalesce({S.values(c)}, [])" for c in spec.A.time_lists) + ") AS mean_rt",
+      "test_id, primary_key, " + S.frac_year("test_date") + " AS test_date_numeric, list_avg("
+      + " || ".join(f"coalesce({S.values(c)}, [])" for c in spec.B.time_lists) + ") AS mean_rt")})
+  WINDOW w AS (PARTITION BY primary_key ORDER BY test_date_numeric ASC NULLS FIRST, test_id ASC NULLS FIRST,
+               mean_rt ASC NULLS FIRST))"""
+
+CLASS_COUNTS_SQL = f"SELECT test, label, count(*) AS n FROM ({_BASE}) GROUP BY test, label"
+
+_YEAR = ("CASE WHEN regexp_full_match(substring(test_date, 1, 4), '[0-9]+') "
+         "THEN CAST(substring(test_date, 1, 4) AS INTEGER) END")
+_SPLIT = "CASE WHEN year > 0 AND year < 2022 THEN 'train' WHEN year >= 2022 THEN 'validation' END"
+
+TIME_SPLIT_SQL = f"SELECT test_id, label, year, {_SPLIT} AS split FROM (SELECT *, {_YEAR} AS year FROM ({_BASE}))"
+
+SPLIT_LABEL_COUNTS_SQL = (f"SELECT coalesce({_SPLIT}, 'none') AS split, test, count(*) AS n_rows, "
+                          f"CAST(sum(label) AS BIGINT) AS positives, sum(label) / count(*) AS positive_rate "
+                          f"FROM (SELECT *, {_YEAR} AS year FROM ({_BASE})) GROUP BY 1, 2")
+
+SORT_HISTORY_SQL = (f"SELECT row_number() OVER (ORDER BY primary_key ASC NULLS LAST, test_date_numeric, test_id) AS seq, "
+                    f"test_id, primary_key, test_date_numeric FROM ({_BASE})")

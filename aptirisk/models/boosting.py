@@ -139,7 +139,7 @@ def estimator(s: BoostSettings):
                   maxDepth=s.max_depth, maxBins=s.max_bins, subsamplingRate=s.subsample,
                   featureSubsetStrategy="all" if s.feature_fraction >= 1.0 else str(s.feature_fraction),
                   minInstancesPerNode=s.min_instances, minInfoGain=s.min_info_gain, seed=s.seed,
-                  cacheNodeIds=True, checkpointInterval=10)
+                  cacheNodeIds=s.max_depth >= 10, checkpointInterval=10)
     if s.kind == "regressor":
         return GBTRegressor(lossType="squared", **common)
     return GBTClassifier(lossType="logistic", **common)
@@ -156,8 +156,8 @@ def load_model(path: str, kind: str):
 def round_margins(model, df: DataFrame, rounds: int, keep=("test_id", "label")) -> DataFrame:
     """One row per input row and round r < ``rounds``: the ensemble margin after round r.
 
-    Each tree's prediction is a JVM-side projection; cumulative sums are
-    chained projections, then the rounds are exploded into rows.
+    Each tree's prediction is a JVM-side projection; the running sums are one
+    ``aggregate`` over the weighted predictions; the rounds are then exploded.
     """
     trees = model.trees[:rounds]
     weights = model.treeWeights[:rounds]
@@ -166,15 +166,10 @@ def round_margins(model, df: DataFrame, rounds: int, keep=("test_id", "label"))
         t = tree.copy()
         t.setFeaturesCol("features").setPredictionCol(f"__t{i}")
         out = t.transform(out)
-    keep = list(keep)
-    cum = []
-    out = out.selectExpr(*[q(c) for c in keep], *[f"`__t{i}`" for i in range(len(trees))])
-    for i in range(len(trees)):
-        expr = f"{weights[i]}D * `__t{i}`" if i == 0 else f"`__m{i - 1}` + {weights[i]}D * `__t{i}`"
-        cum.append(f"__m{i}")
-        out = out.selectExpr("*", f"{expr} AS `__m{i}`")
-    arr = ", ".join(f"`{c}`" for c in cum)
-    return out.selectExpr(*[q(c) for c in keep], f"posexplode(array({arr})) AS (round, margin)")
+    arr = ", ".join(f"{weights[i]}D * `__t{i}`" for i in range(len(trees)))
+    cum = (f"aggregate(array({arr}), CAST(array() AS array<double>), "
+           f"(acc, x) -> concat(acc, array(coalesce(try_element_at(acc, -1), 0D) + x)))")
+    return out.selectExpr(*[q(c) for c in keep], f"posexplode({cum}) AS (round, margin)")
 
 
 def add_margin(model, df: DataFrame, rounds: int, out_col: str, features_col: str = "features") -> DataFrame:
@@ -203,7 +198,8 @@ def probability(kind: str, margin: str = "margin") -> F.Column:
 def per_round_metrics(model, df: DataFrame, rounds: int, kind: str) -> DataFrame:
     """Per round: n, log loss (or RMSE for a regressor on the raw margin) and exact AUC."""
     from ..operators import metrics as M
-    long = round_margins(model, df, rounds)
+    # Persisted: the grouped AUC reads the per-round scores several times.
+    long = round_margins(model, df, rounds).persist()
     if kind == "regressor":
         scored = long.select("round", F.col("margin").alias("p"), F.col("label").cast("double").alias("y"))
         return scored.groupBy("round").agg(

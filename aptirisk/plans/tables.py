@@ -81,6 +81,8 @@ def build_wide_table(spark: SparkSession, data_dir: str, spine: str, stage_dir:
     s = read_table(spark, data_dir, spine).select(*spine_cols)
     feats = featurised_sittings(spark, data_dir, stage_dir, fmt)
     rows = s.join(feats.drop("source"), "test_id", "left")
+    # An unmatched spine row has no test month: its date is unknown (0), like a bad month.
+    rows = rows.withColumn("test_date_numeric", F.coalesce(F.col("test_date_numeric"), F.lit(0.0)))
     hist = add_history(rows)
     return hist.select(*spine_cols, *ID_OUT[1:], *spec.wide_feature_names())
 
