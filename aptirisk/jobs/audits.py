@@ -209,3 +209,63 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
             corr = F.when(defined, value)
             structs.append(F.struct(F.lit(v[i]).alias("var_x"), F.lit(v[j]).alias("var_y"), corr.alias("corr")))
     return wide.select(F.inline(F.array(*structs)))
+
+
+# ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
+
+from . import sqlparts as S  # noqa: E402
+
+SPINE_COVERAGE_SQL = " UNION ALL ".join(f"""
+SELECT '{sp}' AS spine, count(*) AS n_rows, count(*) FILTER (WHERE k IS NULL) AS unmatched,
+  count(*) FILTER (WHERE k >= 2) AS fanned_out,
+  count(*) FILTER (WHERE k IS NOT NULL AND ((ka > 0 AND test != 'A') OR (kb > 0 AND test != 'B'))) AS type_mismatch,
+  CAST(sum(coalesce(k, 1)) AS BIGINT) AS joined_rows
+FROM {sp} s LEFT JOIN (SELECT test_id, count(*) AS k, count(*) FILTER (WHERE source = 'A') AS ka,
+  count(*) FILTER (WHERE source = 'B') AS kb FROM ({S.sittings_union('test_id', 'test_id')}) GROUP BY test_id) c
+  USING (test_id)""" for sp in ("train_labels", "score_requests"))
+
+TABLE_PREVIEW_SQL = ("SELECT CAST(row_number() OVER (ORDER BY test_id) AS INTEGER) AS rank, test_id, test, label "
+                     "FROM (SELECT * FROM train_labels ORDER BY test_id LIMIT 5)")
+
+
+def _bad_sql(name: str, layout: spec.Layout) -> str:
+    if name in ("test_id", "primary_key"):
+        return "FALSE"
+    if name == "age":
+        return f"({S.age(name)}) IS NULL"
+    if name == "test_date":
+        return f"NOT regexp_full_match({name}, '{S.MONTH}')"
+    if name in layout.scores:
+        return f"NOT regexp_full_match({name}, '{S.DEC}')"
+    return f"list_bool_or(list_transform(string_split({name}, ','), lambda t: NOT regexp_full_match(t, '{S.DEC}')))"
+
+
+RAW_VALUE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{n}' AS column_name, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {n} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {n} IS NOT NULL AND {_bad_sql(n, spec.LAYOUTS[t])}) AS bad_count FROM {table}"
+    for t, table in SITTING_TABLES.items() for n in spec.ID_COLUMNS + spec.LAYOUTS[t].columns)
+
+
+def _corr_base() -> str:
+    def cols(layout: spec.Layout) -> str:
+        out = [f"CAST({S.age('age')} AS DOUBLE) AS age"]
+        for c in spec.A.time_lists:
+            out.append(f"{S.list_mean(c) if c in layout.lists else 'CAST(NULL AS DOUBLE)'} AS {c}_mean")
+        for c in ("a1_4", "a2_4"):
+            a = layout.test == "A"
+            cnt = f"coalesce(len(string_split({c}, ',')), 0)" if a else "NULL"
+            valid = f"coalesce(len({S.values(c)}), 0)" if a else "NULL"
+            out.append(f"CAST({cnt} AS DOUBLE) AS {c}_count")
+            out.append(f"CAST({cnt} - {valid} AS DOUBLE) AS {c}_nan_count" if a else f"CAST(NULL AS DOUBLE) AS {c}_nan_count")
+            if c == "a1_4":
+                out.append(f"CAST({valid} AS DOUBLE) AS {c}_non_nan_count")
+        return "test_id, " + ", ".join(out)
+    return (f"SELECT CAST(l.label AS DOUBLE) AS label, s.* EXCLUDE (test_id, source) FROM train_labels l "
+            f"LEFT JOIN ({S.sittings_union(cols(spec.A), cols(spec.B))}) s ON l.test_id = s.test_id")
+
+
+FEATURE_CORRELATION_SQL = "WITH b AS (" + _corr_base() + ") " + " UNION ALL ".join(
+    f"SELECT '{x}' AS var_x, '{y}' AS var_y, CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 "
+    f"AND regr_syy({y}, {x}) > 0 THEN {'1.0' if x == y else f'regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))'} END "
+    f"AS corr FROM b" for x in CORRELATION_VARIABLES for y in CORRELATION_VARIABLES)

@@ -270,3 +270,68 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(best["gbm_classifier"], best["coarse_classifier"], best["gbm_regressor"], best["composite"])],
         "w_gbm_classifier double, w_coarse_classifier double, w_gbm_regressor double, composite double")
+
+
+# ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
+
+from . import sqlparts as S  # noqa: E402
+
+_LONG = S.scored_long()
+
+
+def _metrics_sql(groups: str, cols: str, src_sql: str = _LONG) -> str:
+    return f"WITH s AS ({src_sql}), {S.metrics_select(groups)} SELECT {cols} FROM res"
+
+
+ROC_AUC_SQL = _metrics_sql("model", "model, n, positives, auc")
+BRIER_SCORE_SQL = f"SELECT model, count(*) AS n, avg((p - y) * (p - y)) AS brier FROM ({_LONG}) GROUP BY model"
+RMSE_SQL = f"SELECT model, count(*) AS n, sqrt(avg((p - y) * (p - y))) AS rmse FROM ({_LONG}) GROUP BY model"
+LOG_LOSS_SQL = (f"SELECT model, count(*) AS n, -avg(y * ln(q) + (1 - y) * ln(1 - q)) AS log_loss FROM ("
+                f"SELECT *, least(greatest(p, 1e-15), 1 - 1e-15) AS q FROM ({_LONG})) GROUP BY model")
+CALIBRATION_ERROR_SQL = _metrics_sql("model", "model, n, ece")
+COMPOSITE_SCORE_SQL = _metrics_sql("model", "model, n, 0.5 * (1 - auc) + 0.25 * brier + 0.25 * ece AS composite")
+METRICS_BY_TEST_TYPE_SQL = _metrics_sql(
+    "model, test", "model, test, n, auc, brier, ece, 0.5 * (1 - auc) + 0.25 * brier + 0.25 * ece AS composite")
+RELIABILITY_BINS_SQL = (f"SELECT model, CAST(least(floor(p * 15), 14) AS INTEGER) AS bin, count(*) AS n, "
+                        f"avg(p) AS mean_score, avg(y) AS positive_rate FROM ({_LONG}) GROUP BY model, bin")
+
+_CLIP = "CASE WHEN isnan({c}) THEN {c} WHEN {c} < 0 THEN 0.0 WHEN {c} > 1 THEN 1.0 ELSE {c} END"
+_DISTINCT = "SELECT DISTINCT test_id, gbm_classifier, gbm_regressor, coarse_classifier FROM model_scores"
+_OK = " AND ".join(f"{m} IS NOT NULL AND NOT isnan({m})" for m in MODELS)
+
+CLIP_PROBABILITY_SQL = "SELECT test_id, " + ", ".join(
+    _CLIP.replace("{c}", m) + f" AS {m}" for m in MODELS) + f" FROM ({_DISTINCT})"
+
+BLEND_MEAN_SQL = (f"SELECT test_id, CASE WHEN {_OK} THEN (gbm_classifier + "
+                  f"{_CLIP.replace('{c}', 'gbm_regressor')} + coarse_classifier) / 3 END AS blend FROM ({_DISTINCT})")
+
+BLEND_WEIGHTED_SQL = (f"SELECT test_id, CASE WHEN {_OK} THEN least(greatest(0.5474 * gbm_classifier + 0.3271 * "
+                      f"coarse_classifier + 0.1256 * {_CLIP.replace('{c}', 'gbm_regressor')}, 0.0), 1.0) END AS blend "
+                      f"FROM ({_DISTINCT})")
+
+PREDICTION_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS model, count(*) AS row_count, count(*) FILTER (WHERE {m} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE isnan({m})) AS nan_count, "
+    f"count(*) FILTER (WHERE NOT isnan({m}) AND ({m} < 0 OR {m} > 1)) AS out_of_range_count FROM model_scores"
+    for m in MODELS)
+
+_MODEL_REPORT_SRC = (_LONG + " UNION ALL SELECT test_id, test, label, 'blend' AS model, (" + " + ".join(
+    _CLIP.replace("{c}", m) for m in MODELS) + ") / 3 AS p, CAST(label AS DOUBLE) AS y FROM "
+    f"(SELECT d.*, l.test, l.label FROM ({_DISTINCT}) d JOIN train_labels l USING (test_id)) WHERE {_OK}")
+MODEL_REPORT_SQL = _metrics_sql("model", "model, n, auc, brier, ece, 0.5 * (1 - auc) + 0.25 * brier + 0.25 * ece "
+                                         "AS composite", _MODEL_REPORT_SRC)
+
+
+def _candidates_src() -> str:
+    rows = []
+    for c in NAMED_CANDIDATES:
+        w = " + ".join(f"{c[m]} * {_CLIP.replace('{c}', m)}" for m in MODELS)
+        rows.append(f"SELECT '{c['candidate']}' AS candidate, least(greatest({w}, 0.0), 1.0) AS p, "
+                    f"CAST(label AS DOUBLE) AS y FROM j")
+    return (f"WITH j AS (SELECT d.*, l.test, l.label FROM ({_DISTINCT}) d JOIN train_labels l USING (test_id) "
+            f"WHERE {_OK}) " + " UNION ALL ".join(rows))
+
+
+BLEND_CANDIDATES_SCORE_SQL = _metrics_sql(
+    "candidate", "candidate, n, auc, brier, ece, 0.5 * (1 - auc) + 0.25 * brier + 0.25 * ece AS composite",
+    _candidates_src())

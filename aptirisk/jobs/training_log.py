@@ -116,3 +116,39 @@ def training_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("__last.learn_loss").alias("last_learn_loss"),
         F.col("__last.test_loss").alias("last_test_loss"),
         F.col("__last.test_auc").alias("last_test_auc"))
+
+
+# ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
+
+_ROUNDS = "SELECT DISTINCT * FROM round_log"
+_MON = "CASE WHEN model = 'coarse_classifier' THEN test_auc ELSE -test_loss END"
+_RAW = "CASE WHEN model = 'coarse_classifier' THEN test_auc ELSE test_loss END"
+_BEST = (f"SELECT run_id, arg_max(iter, struct_pack(v := {_MON}, i := -iter)) AS best_iter FROM ({_ROUNDS}) "
+         f"GROUP BY run_id")
+
+TRAINING_TIME_SUMMARY_SQL = f"""
+SELECT r.run_id, any_value(r.model) AS model, count(*) AS rounds, arg_max(r.passed_ms, r.iter) AS total_ms,
+  arg_max(r.passed_ms, r.iter) / count(*) AS mean_ms_per_round,
+  max(r.passed_ms) FILTER (WHERE r.iter = 0) AS first_round_ms, CAST(any_value(b.best_iter) AS INTEGER) AS best_iter,
+  max(r.passed_ms) FILTER (WHERE r.iter = b.best_iter) AS ms_to_best
+FROM ({_ROUNDS}) r JOIN ({_BEST}) b USING (run_id) GROUP BY r.run_id"""
+
+TRAINING_LOG_REPORT_SQL = f"""
+SELECT r.run_id, any_value(r.model) AS model,
+  max(learn_loss) FILTER (WHERE iter = 0) AS first_learn_loss, max(test_loss) FILTER (WHERE iter = 0) AS first_test_loss,
+  max(test_auc) FILTER (WHERE iter = 0) AS first_test_auc,
+  CAST(any_value(b.best_iter) AS INTEGER) AS best_iter,
+  max(test_loss) FILTER (WHERE iter = b.best_iter) AS best_test_loss, max(test_auc) FILTER (WHERE iter = b.best_iter) AS best_test_auc,
+  CAST(max(iter) AS INTEGER) AS last_iter, arg_max(learn_loss, iter) AS last_learn_loss,
+  arg_max(test_loss, iter) AS last_test_loss, arg_max(test_auc, iter) AS last_test_auc
+FROM ({_ROUNDS}) r JOIN ({_BEST}) b USING (run_id) GROUP BY r.run_id"""
+
+EARLY_STOPPING_SQL = f"""
+WITH r AS (SELECT run_id, model, iter, {_MON} AS v, {_RAW} AS raw FROM ({_ROUNDS})),
+imp AS (SELECT *, coalesce(v > max(v) OVER (PARTITION BY run_id ORDER BY iter ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), TRUE) AS improves FROM r),
+lat AS (SELECT *, max(CASE WHEN improves THEN iter END) OVER (PARTITION BY run_id ORDER BY iter ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS latest FROM imp),
+agg AS (SELECT run_id, any_value(model) AS model, min(iter) FILTER (WHERE iter - latest = {PATIENCE}) AS stop,
+  max(iter) AS last, max(iter) FILTER (WHERE improves) AS best_all, count(DISTINCT iter) AS rounds_logged FROM lat GROUP BY run_id)
+SELECT a.run_id, a.model, CAST(coalesce(a.stop - {PATIENCE}, a.best_all) AS INTEGER) AS best_iter, r.raw AS best_value,
+  CAST(coalesce(a.stop, a.last) AS INTEGER) AS stop_iter, a.stop IS NOT NULL AS stopped, a.rounds_logged
+FROM agg a JOIN r ON r.run_id = a.run_id AND r.iter = coalesce(a.stop - {PATIENCE}, a.best_all)"""

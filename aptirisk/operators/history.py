@@ -11,14 +11,16 @@ Instead each person's rows are cut into ordered segments by
 consistent with the row order (date, then id), so:
 
 1. a window over each segment gives the lags of all but the segment's first row;
-2. one row per segment (its last row and partial profile sums) forms a small
-   segment table; a window over the person on that table gives each segment the
-   last row of the segment before it, and the person totals. A person has at
-   most (months x id prefixes) segments, however many rows they own;
+2. a grouped aggregate gives one row per segment (its last row and partial
+   profile sums); partial aggregation collapses each task's rows before that
+   narrow shuffle. A window over the person on this segment table gives each
+   segment the last row of the segment before it, and the person totals. A
+   person has at most (months x id prefixes) segments, however many rows they
+   own;
 3. the segment table is joined back on the segment key. The rows are already
    partitioned by that key, so only the small side moves.
 
-The rows are shuffled once; the segment table is shuffled twice.
+The wide rows are shuffled once; only narrow segment rows move otherwise.
 """
 
 from __future__ import annotations
@@ -63,50 +65,48 @@ def person_history(df: DataFrame, lags: list[LagSpec], key: str = "primary_key",
     seg_keys = [key, date, sp]
     wseg = Window.partitionBy(*seg_keys)
     base_cols = [c for c in rows.columns]
+    orders = [_dedup([date, tiebreak, *lag.order, *lag.values]) for lag in lags]
+
+    # 1. Rows: one shuffle by segment; lags inside each segment.
     sel: list[Column] = [F.col(c) for c in base_cols]
-    orders = []
     for i, lag in enumerate(lags):
-        ordcols = _dedup([date, tiebreak, *lag.order, *lag.values])
-        orders.append(ordcols)
-        w = wseg.orderBy(*[F.col(c).asc_nulls_first() for c in ordcols])
+        w = wseg.orderBy(*[F.col(c).asc_nulls_first() for c in orders[i]])
         sel.append(F.row_number().over(w).alias(f"__rn{i}"))
         sel += [F.lag(F.col(v)).over(w).alias(f"__in{i}_{v}") for v in lag.values]
-        sel.append(F.max(F.struct(*[F.col(c) for c in ordcols])).over(wseg).alias(f"__last{i}"))
+    win = rows.select(*sel)
+
+    # 2. Segments: a grouped aggregate (partial aggregation before its narrow
+    #    shuffle) giving each segment's last row and partial profile sums.
+    aggs = [F.max(F.struct(*[F.col(c) for c in orders[i]])).alias(f"__last{i}") for i in range(len(lags))]
     if profile:
         known = F.when(F.col(date) > 0, F.col(date))
-        sel += [
-            F.count(F.lit(1)).over(wseg).alias("__p_n"),
-            F.min(known).over(wseg).alias("__p_first"),
-            F.max(known).over(wseg).alias("__p_last"),
-            F.sum(F.col(age_col)).over(wseg).alias("__p_age_sum"),
-            F.count(F.col(age_col)).over(wseg).alias("__p_age_n"),
-            F.min(F.col(age_col)).over(wseg).alias("__p_age_min"),
-            F.max(F.col(age_col)).over(wseg).alias("__p_age_max"),
-            F.count_if(F.col(test_col) == "A").over(wseg).alias("__p_a"),
-            F.count_if(F.col(test_col) == "B").over(wseg).alias("__p_b"),
+        aggs += [
+            F.count(F.lit(1)).alias("__p_n"),
+            F.min(known).alias("__p_first"),
+            F.max(known).alias("__p_last"),
+            F.sum(F.col(age_col)).alias("__p_age_sum"),
+            F.count(F.col(age_col)).alias("__p_age_n"),
+            F.min(F.col(age_col)).alias("__p_age_min"),
+            F.max(F.col(age_col)).alias("__p_age_max"),
+            F.count_if(F.col(test_col) == "A").alias("__p_a"),
+            F.count_if(F.col(test_col) == "B").alias("__p_b"),
         ]
-    if not lags:
-        sel.append(F.row_number().over(wseg.orderBy(F.col(tiebreak))).alias("__rn0"))
-    win = rows.select(*sel)
+    if not aggs:
+        return win.drop(sp)
+    segs = rows.filter(F.col(key).isNotNull()).groupBy(*seg_keys).agg(*aggs)
 
-    # One row per segment, then carry and totals over the person.
-    seg_cols = [F.col(c) for c in seg_keys] + [F.col(f"__last{i}") for i in range(len(lags))]
-    if profile:
-        seg_cols += [F.col(c) for c in ("__p_n", "__p_first", "__p_last", "__p_age_sum", "__p_age_n",
-                                        "__p_age_min", "__p_age_max", "__p_a", "__p_b")]
-    segs = win.filter(F.col("__rn0") == 1).select(*seg_cols)
+    # 3. Per person over its segments (bounded per person): carry and totals.
     wp = Window.partitionBy(key)
     wpo = wp.orderBy(F.col(date), F.col(sp))
     seg_out = [F.col(c) for c in seg_keys]
     seg_out += [F.lag(F.col(f"__last{i}")).over(wpo).alias(f"__carry{i}") for i in range(len(lags))]
     if profile:
-        n = F.sum("__p_n").over(wp)
         first = F.min("__p_first").over(wp)
         last = F.max("__p_last").over(wp)
         amin = F.min("__p_age_min").over(wp).cast("double")
         amax = F.max("__p_age_max").over(wp).cast("double")
         seg_out += [
-            n.alias("pk_test_count"),
+            F.sum("__p_n").over(wp).alias("pk_test_count"),
             first.alias("pk_first_test_date"),
             last.alias("pk_last_test_date"),
             (F.sum("__p_age_sum").over(wp) / F.sum("__p_age_n").over(wp)).cast("double").alias("pk_mean_age"),
@@ -119,6 +119,7 @@ def person_history(df: DataFrame, lags: list[LagSpec], key: str = "primary_key",
         ]
     seg_table = segs.select(*seg_out)
 
+    # 4. Back onto the rows by segment key (the rows are already partitioned by it).
     joined = win.join(seg_table, on=seg_keys, how="left")
     has_key = F.col(key).isNotNull()
     out = [F.col(c) for c in base_cols if c != sp]
@@ -146,7 +147,6 @@ def history_order_sequence(df: DataFrame, order: list[Column]) -> DataFrame:
     """
     from ..session import reliable_checkpoint
 
-    spark = df.sparkSession
     sorted_df = df.orderBy(*order).select("*", F.spark_partition_id().alias("__pid"),
                                           F.monotonically_increasing_id().alias("__mid"))
     sorted_df = reliable_checkpoint(sorted_df)
@@ -158,6 +158,5 @@ def history_order_sequence(df: DataFrame, order: list[Column]) -> DataFrame:
     # One row per partition: bounded by the partition count, safe to broadcast.
     numbered = sorted_df.join(F.broadcast(offsets), "__pid")
     local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    del spark
     return numbered.select((F.col("__off") + local + 1).alias("seq"),
                            *[c for c in df.columns])
