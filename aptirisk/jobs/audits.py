@@ -195,20 +195,19 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     aggs = []
     for i in range(len(v)):
         for j in range(i, len(v)):
-            x, y = F.col(v[i]), F.col(v[j])
-            aggs += [F.regr_count(y, x).alias(f"n_{i}_{j}"), F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-                     F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"), F.regr_syy(y, x).alias(f"syy_{i}_{j}")]
-    wide = rows.agg(*aggs)
+            x, y = v[i], v[j]
+            aggs += [f"regr_count({y}, {x}) AS n_{i}_{j}", f"regr_sxy({y}, {x}) AS sxy_{i}_{j}",
+                     f"regr_sxx({y}, {x}) AS sxx_{i}_{j}", f"regr_syy({y}, {x}) AS syy_{i}_{j}"]
+    wide = rows.selectExpr(*aggs)
     structs = []
     for i in range(len(v)):
         for j in range(len(v)):
             a, b = min(i, j), max(i, j)
-            sxx, syy = F.col(f"sxx_{a}_{b}"), F.col(f"syy_{a}_{b}")
-            defined = (F.col(f"n_{a}_{b}") >= 2) & (sxx > 0) & (syy > 0)
-            value = F.lit(1.0) if i == j else F.col(f"sxy_{a}_{b}") / F.sqrt(sxx * syy)
-            corr = F.when(defined, value)
-            structs.append(F.struct(F.lit(v[i]).alias("var_x"), F.lit(v[j]).alias("var_y"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*structs)))
+            defined = f"n_{a}_{b} >= 2 AND sxx_{a}_{b} > 0 AND syy_{a}_{b} > 0"
+            value = "1.0D" if i == j else f"sxy_{a}_{b} / sqrt(sxx_{a}_{b} * syy_{a}_{b})"
+            structs.append(f"named_struct('var_x', '{v[i]}', 'var_y', '{v[j]}', "
+                           f"'corr', CASE WHEN {defined} THEN {value} END)")
+    return wide.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
 # ---- DuckDB reference SQL (tests compare the jobs above with these) ----------

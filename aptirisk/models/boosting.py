@@ -61,9 +61,15 @@ def depth_for(max_depth: int, num_leaves: int) -> int:
     return min(d, max_depth) if max_depth > 0 else d
 
 
+# MLlib's first tree enters the ensemble unshrunk (weight 1, no start from the
+# base rate), so its leaf means must rest on enough rows to be stable; every
+# model keeps at least this many rows per leaf.
+MIN_LEAF_ROWS = 60
+
+
 def regularised_min_instances(reg_lambda: float) -> int:
     """Nearest equivalent of an L2 leaf penalty: a larger minimum leaf size."""
-    return 1 + int(round(10 * reg_lambda))
+    return MIN_LEAF_ROWS + int(round(10 * reg_lambda))
 
 
 # Reference settings of the three models (learning rate, depth or leaves,
