@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import spec
+from . import sqlparts as S
 from ..functions import lists as L
 from ..functions.text import DECIMAL_PATTERN, MONTH_PATTERN, decode_age
 from ..sources.tables import SITTING_TABLES, read_table, tagged_sittings
@@ -212,7 +213,6 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
 
-from . import sqlparts as S  # noqa: E402
 
 SPINE_COVERAGE_SQL = " UNION ALL ".join(f"""
 SELECT '{sp}' AS spine, count(*) AS n_rows, count(*) FILTER (WHERE k IS NULL) AS unmatched,

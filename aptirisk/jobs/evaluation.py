@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import spec
+from . import sqlparts as S
 from ..functions.text import clip_unit
 from ..operators import metrics as M
 from ..operators.blend import (expand_candidates, mean_blend, random_weight_candidates, usable,
@@ -274,7 +275,6 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
 
-from . import sqlparts as S  # noqa: E402
 
 _LONG = S.scored_long()
 

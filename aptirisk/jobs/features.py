@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import spec
+from . import sqlparts as S
 from ..functions import lists as L
 from ..functions.text import date_month, date_year, decode_age, fractional_year, q, to_number
-from ..operators.featurize import featurize, feature_columns
+from ..operators.featurize import featurize
 from ..sources.tables import read_sittings, read_optional_sittings, spread, tagged_sittings
 
 
@@ -179,7 +180,6 @@ def risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
 
-from . import sqlparts as S  # noqa: E402
 
 AGE_BAND_DECODE_SQL = (
     f"SELECT test_id, source AS test, age AS age_text, CAST({S.age('age')} AS INTEGER) AS age FROM ("

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..functions.lists import mean_of_numeric_tokens, pooled_mean
-from ..functions.text import decode_age, fractional_year, to_number, year_digits
+from . import sqlparts as S
+from ..functions.lists import pooled_mean
+from ..functions.text import decode_age, fractional_year, year_digits
 from ..operators.history import LagSpec, gap_since, history_order_sequence, person_history
 from ..sources.tables import read_table, tagged_sittings
 from .common import history_inputs, labelled_rows
@@ -205,7 +206,6 @@ def test_type_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
 
-from . import sqlparts as S  # noqa: E402
 
 _BASE = S.labelled_base()
 
