@@ -17,7 +17,7 @@ from .. import spec
 from . import sqlparts as S
 from ..functions import lists as L
 from ..functions.text import DECIMAL_PATTERN, MONTH_PATTERN, decode_age
-from ..sources.tables import SITTING_TABLES, read_table, tagged_sittings
+from ..sources.tables import SITTING_TABLES, read_table, spread, tagged_sittings
 from .common import labelled_rows
 
 PROFILED_TABLES = ("a_sittings", "b_sittings", "train_labels", "score_requests", "model_scores", "round_log")
@@ -71,7 +71,7 @@ def raw_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for test, table in SITTING_TABLES.items():
         layout = spec.LAYOUTS[test]
-        df = read_table(spark, data_dir, table)
+        df = spread(read_table(spark, data_dir, table))
         names = df.columns
         wide = df.agg(F.count(F.lit(1)).alias("__rows"),
                       *[F.count_if(F.col(n).isNull()).alias(f"__n{i}") for i, n in enumerate(names)],
@@ -135,7 +135,8 @@ def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = labelled_rows(spark, data_dir, columns=lambda lay: [
         F.col("test_id"), decode_age("age").cast("double").alias("age"),
-        (L.mean_of_numeric_tokens("a1_2") if "a1_2" in lay.lists else F.lit(None).cast("double")).alias("a1_2_mean")])
+        (L.mean_of_numeric_tokens("a1_2") if "a1_2" in lay.lists else F.lit(None).cast("double")).alias("a1_2_mean")],
+        spread_input=True)
     vals = rows.select("label", F.explode(F.array(
         F.struct(F.lit("age").alias("feature"), F.col("age").alias("v")),
         F.struct(F.lit("a1_2_mean").alias("feature"), F.col("a1_2_mean").alias("v")))).alias("__f"))
@@ -191,7 +192,8 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
                 out.append(F.when(a_row, valid).cast("double").alias(f"{c}_non_nan_count"))
         return out
 
-    rows = labelled_rows(spark, data_dir, columns=cols).withColumn("label", F.col("label").cast("double"))
+    rows = labelled_rows(spark, data_dir, columns=cols, spread_input=True) \
+        .withColumn("label", F.col("label").cast("double"))
     v = CORRELATION_VARIABLES
     aggs = []
     for i in range(len(v)):

@@ -30,7 +30,7 @@ def history_inputs(layout: spec.Layout) -> list[Column]:
 
 
 def labelled_rows(spark: SparkSession, data_dir: str, columns, spine: str = "train_labels",
-                  spine_cols=("test_id", "test", "label")) -> DataFrame:
+                  spine_cols=("test_id", "test", "label"), spread_input: bool = False) -> DataFrame:
     """The spine left-joined on test_id to every sitting row of both types.
 
     Repeated sitting rows fan out; a spine row without a sitting keeps one row
@@ -38,7 +38,7 @@ def labelled_rows(spark: SparkSession, data_dir: str, columns, spine: str = "tra
     sitting type before the union, so the scans read only what the job needs.
     """
     labels = read_table(spark, data_dir, spine).select(*spine_cols)
-    sittings = tagged_sittings(spark, data_dir, columns=columns)
+    sittings = tagged_sittings(spark, data_dir, columns=columns, spread_input=spread_input)
     rows = labels.join(sittings, on="test_id", how="left")
     if "test_date_numeric" in rows.columns:
         # An unmatched spine row has no test month: its date is unknown (0), like a bad month.

@@ -259,7 +259,9 @@ def search_blend_weights(rows: DataFrame, n_candidates: int = 70, seed: int = 42
     candidate (lowest composite, earliest on ties) and the per-candidate table.
     """
     cands = random_weight_candidates(n_candidates, seed)
-    scored = M.evaluate(expand_candidates(rows, cands), ["candidate"])
+    # Persisted: the grouped metrics read the expanded candidate rows several times.
+    expanded = expand_candidates(rows, cands).persist()
+    scored = M.evaluate(expanded, ["candidate"])
     best = scored.orderBy(F.col("composite").asc_nulls_last(), "candidate").first()
     chosen = next(c for c in cands if c["candidate"] == best["candidate"])
     return {**chosen, "composite": best["composite"]}, scored

@@ -28,7 +28,7 @@ def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_rows(spark, data_dir, columns=history_inputs)
+    return labelled_rows(spark, data_dir, columns=history_inputs, spread_input=True)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def reaction_time_change(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tagged_sittings(spark, data_dir, columns=lambda lay: [
         F.col("test_id"), F.col("primary_key"),
         fractional_year("test_date").alias("test_date_numeric"),
-        pooled_mean(lay.time_lists).alias("mean_rt")])
+        pooled_mean(lay.time_lists).alias("mean_rt")], spread_input=True)
     out = person_history(rows, [LagSpec(values=("test_date_numeric", "mean_rt"), order=("mean_rt",))])
     return out.select("test_id", "primary_key", "test_date_numeric", "mean_rt", "prev_mean_rt",
                       (F.col("mean_rt") - F.col("prev_mean_rt")).alias("rt_change"),

@@ -100,11 +100,13 @@ def union_ragged(frames: list[DataFrame]) -> DataFrame:
 
 
 def tagged_sittings(spark: SparkSession, data_dir: str, columns=None, fmt: str = "parquet",
-                    optional: bool = False) -> DataFrame:
+                    optional: bool = False, spread_input: bool = False) -> DataFrame:
     """All sittings of both types with a ``source`` column ('A' or 'B').
 
     ``columns`` keeps a projection per type: a callable from the layout to a list
     of columns, applied before the union so each scan reads only what it needs.
+    ``spread_input`` spreads a scan with too few splits before the projection
+    (for projections that parse trial lists).
     """
     frames = read_optional_sittings(spark, data_dir, fmt) if optional else {
         t: read_sittings(spark, data_dir, t, fmt) for t in ("A", "B")}
@@ -112,5 +114,7 @@ def tagged_sittings(spark: SparkSession, data_dir: str, columns=None, fmt: str =
     for test, df in frames.items():
         layout = spec.LAYOUTS[test]
         cols = columns(layout) if columns is not None else [F.col(c) for c in df.columns]
+        if spread_input:
+            df = spread(df)
         parts.append(df.select(F.lit(test).alias("source"), *cols))
     return union_ragged(parts)
