@@ -195,22 +195,22 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled_rows(spark, data_dir, columns=cols, spread_input=True) \
         .withColumn("label", F.col("label").cast("double"))
     v = CORRELATION_VARIABLES
-    aggs = []
-    for i in range(len(v)):
-        for j in range(i, len(v)):
-            x, y = v[i], v[j]
-            aggs += [f"regr_count({y}, {x}) AS n_{i}_{j}", f"regr_sxy({y}, {x}) AS sxy_{i}_{j}",
-                     f"regr_sxx({y}, {x}) AS sxx_{i}_{j}", f"regr_syy({y}, {x}) AS syy_{i}_{j}"]
-    wide = rows.selectExpr(*aggs)
-    structs = []
-    for i in range(len(v)):
-        for j in range(len(v)):
-            a, b = min(i, j), max(i, j)
-            defined = f"n_{a}_{b} >= 2 AND sxx_{a}_{b} > 0 AND syy_{a}_{b} > 0"
-            value = "1.0D" if i == j else f"sxy_{a}_{b} / sqrt(sxx_{a}_{b} * syy_{a}_{b})"
-            structs.append(f"named_struct('var_x', '{v[i]}', 'var_y', '{v[j]}', "
-                           f"'corr', CASE WHEN {defined} THEN {value} END)")
-    return wide.selectExpr(f"inline(array({', '.join(structs)}))")
+    # One row per labelled row and unordered pair of variables, then four
+    # aggregates per pair: a narrow explode and a small grouped aggregate.
+    pairs = ", ".join(f"named_struct('i', {i}, 'j', {j}, 'x', `{v[i]}`, 'y', `{v[j]}`)"
+                      for i in range(len(v)) for j in range(i, len(v)))
+    long = rows.selectExpr(f"inline(array({pairs}))")
+    stats = long.groupBy("i", "j").agg(
+        F.expr("regr_count(y, x)").alias("n"), F.expr("regr_sxy(y, x)").alias("sxy"),
+        F.expr("regr_sxx(y, x)").alias("sxx"), F.expr("regr_syy(y, x)").alias("syy"))
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    value = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    corr = stats.select("i", "j", F.when(defined, value).alias("corr"))
+    both = corr.unionByName(corr.filter(F.col("i") != F.col("j"))
+                            .select(F.col("j").alias("i"), F.col("i").alias("j"), "corr"))
+    names = F.array(*[F.lit(n) for n in v])
+    return both.select(F.element_at(names, F.col("i") + 1).alias("var_x"),
+                       F.element_at(names, F.col("j") + 1).alias("var_y"), "corr")
 
 
 # ---- DuckDB reference SQL (tests compare the jobs above with these) ----------
