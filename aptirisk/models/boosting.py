@@ -5,7 +5,7 @@
   feature is filled with a value below its training minimum (learned from the
   training rows and saved with the model); trees can then still split missing
   values apart.
-* The reference settings (learning rate, depth, sampling, bins) map onto
+* The model settings (learning rate, depth, sampling, bins) map onto
   ``GBTClassifier`` / ``GBTRegressor`` parameters; settings MLlib lacks are
   mapped to their nearest equivalents (see ``BoostSettings``).
 * Early stopping: MLlib stops on a tolerance, not on patience, so the model is
@@ -72,7 +72,7 @@ def regularised_min_instances(reg_lambda: float) -> int:
     return MIN_LEAF_ROWS + int(round(10 * reg_lambda))
 
 
-# Reference settings of the three models (learning rate, depth or leaves,
+# Default settings of the three models (learning rate, depth or leaves,
 # sampling, bins), with the MLlib equivalents described above.
 MAIN_CLASSIFIER = BoostSettings(
     kind="classifier", step_size=0.02409, max_depth=depth_for(14, 46), subsample=0.8459,

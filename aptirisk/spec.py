@@ -140,6 +140,7 @@ PROFILE_COLUMNS = ("pk_test_count", "pk_first_test_date", "pk_last_test_date", "
 # Stored model score columns, and the blend weights shipped with the scorer.
 MODEL_COLUMNS = ("gbm_classifier", "gbm_regressor", "coarse_classifier")
 SHIPPED_WEIGHTS = {"gbm_classifier": 0.5474, "coarse_classifier": 0.3271, "gbm_regressor": 0.1256}
+# The alternative weight set, compared as blend candidate "notebook".
 NOTEBOOK_WEIGHTS = {"gbm_classifier": 0.7792, "coarse_classifier": 0.1612, "gbm_regressor": 0.0597}
 
 # First year of the validation split.
