@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aptirisk.llm import bytetext
+from aptirisk.llm.naming import free_names
 
 BLOCK_BYTES = 4 << 20
 WINDOW_WORDS = 10
@@ -88,7 +89,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str | None]
         yield [tuple(r) for r in part.collect()]
 
 
-MARKS = ("n_words", "n_hit", "hit_words", "items")
+MARKS = ["n_words", "n_hit", "hit_words", "items"]
 
 
 def mark(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> tuple[DataFrame, list[str]]:
@@ -98,8 +99,7 @@ def mark(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
     word that tells which, and the ids of the items found, as sorted strings. Null or empty texts have no
     words. An item without an id marks words but is not listed; one without words marks nothing.
     """
-    taken = {c.lower() for c in docs.columns}
-    names = [next(x for x in (m + "_" * k for k in range(len(taken) + 1)) if x not in taken) for m in MARKS]
+    names = free_names(docs.columns, MARKS)
     columns, text, width = docs.columns, docs.columns.index("text"), len(docs.columns)
     schema = T.StructType([*docs.schema.fields, T.StructField(names[0], T.LongType()), T.StructField(names[1], T.LongType()),
                            T.StructField(names[2], T.BinaryType()), T.StructField(names[3], T.ArrayType(T.StringType()))])
