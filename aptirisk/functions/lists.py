@@ -68,13 +68,13 @@ def stage1(n: str) -> list[str]:
 
 
 def _stage2(n: str) -> list[str]:
-    return [f"coalesce(size(`__arr_{n}`), 0) AS `__cnt_{n}`",
+    return [f"coalesce(array_size(`__arr_{n}`), 0) AS `__cnt_{n}`",
             f"sort_array(array_compact(`__arr_{n}`)) AS `__srt_{n}`"]
 
 
 def _stage3(n: str) -> list[str]:
     return [f"`__cnt_{n}`", f"`__srt_{n}`",
-            f"coalesce(size(`__srt_{n}`), 0) AS `__n_{n}`",
+            f"coalesce(array_size(`__srt_{n}`), 0) AS `__n_{n}`",
             f"aggregate(`__srt_{n}`, 0D, (a, x) -> a + x) AS `__sum_{n}`"]
 
 

@@ -147,7 +147,7 @@ def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = vals.groupBy("feature", "label").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"),
         F.max("v").alias("hi"))
-    stats = stats.withColumn("N", F.sum("n").over(Window.partitionBy("feature")))
+    stats = stats.withColumn("n_all", F.sum("n").over(Window.partitionBy("feature")))
     stats = stats.filter((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
         "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     start = F.col("lo") - 3 * F.col("h")
@@ -157,7 +157,7 @@ def class_density(spark: SparkSession, data_dir: str) -> DataFrame:
     contrib = j.select("feature", "label", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(GRID_POINTS - 1)),
         lambda i: F.col("k") * F.exp(-0.5 * F.pow((start + i * step - F.col("v")) / F.col("h"), 2))
-        * inv_sqrt_2pi / (F.col("N") * F.col("h")))).alias("grid_index", "c"))
+        * inv_sqrt_2pi / (F.col("n_all") * F.col("h")))).alias("grid_index", "c"))
     dens = contrib.groupBy("feature", "label", "grid_index").agg(F.sum("c").alias("density"))
     grid = stats.select("feature", "label", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(GRID_POINTS - 1)), lambda i: start + i * step)).alias("grid_index", "x"))

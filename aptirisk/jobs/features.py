@@ -14,7 +14,7 @@ from . import sqlparts as S
 from ..functions import lists as L
 from ..functions.text import date_month, date_year, decode_age, fractional_year, q, to_number
 from ..operators.featurize import featurize
-from ..sources.tables import read_sittings, read_optional_sittings, spread, tagged_sittings
+from ..sources.tables import empty_sittings, read_sittings, read_optional_sittings, spread, tagged_sittings
 
 
 def age_band_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +116,10 @@ def score_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _featurize_job(spark: SparkSession, data_dir: str, test: str) -> DataFrame:
-    frames = read_optional_sittings(spark, data_dir)
-    if test not in frames:
-        from ..sources.tables import empty_sittings
+    sittings = read_sittings(spark, data_dir, test, required=False)
+    if sittings is None:
         return featurize(empty_sittings(spark, test), spec.LAYOUTS[test])
-    return featurize(spread(frames[test]), spec.LAYOUTS[test])
+    return featurize(spread(sittings), spec.LAYOUTS[test])
 
 
 def featurize_a(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,17 +118,19 @@ def fit_test_indexer(train: DataFrame) -> StringIndexerModel:
 
 
 def assemble(df: DataFrame, fills: dict[str, float], indexer: StringIndexerModel,
-             features_col: str = "features") -> DataFrame:
+             features_col: str = "features", names=None) -> DataFrame:
     """Add the aligned, filled feature vector ``features_col`` to every row.
 
     Inputs missing from ``df`` are treated as missing values (filled); extra
-    columns are ignored by the vector. All input columns are kept.
+    columns are ignored by the vector. All input columns are kept. ``names`` are the
+    numeric inputs in the order the model was trained on (a saved model brings its own).
     """
+    names = NUMERIC_INPUTS if names is None else names
     present = set(df.columns)
     tag = features_col
-    fill_cols = [f"__f{tag}_{i}" for i in range(len(NUMERIC_INPUTS))]
+    fill_cols = [f"__f{tag}_{i}" for i in range(len(names))]
     exprs = [(f"coalesce(CAST({q(c)} AS DOUBLE), {fills[c]}D)" if c in present else f"{fills[c]}D") + f" AS `{fc}`"
-             for c, fc in zip(NUMERIC_INPUTS, fill_cols)]
+             for c, fc in zip(names, fill_cols)]
     test = f"coalesce({q(CATEGORY_INPUT)}, '__missing__')" if CATEGORY_INPUT in present else "'__missing__'"
     staged = df.selectExpr("*", f"{test} AS `__c{tag}`", *exprs)
     idx = indexer.copy()

@@ -24,7 +24,7 @@ from .. import spec
 from ..jobs.features import risk_index_columns
 from ..operators.featurize import features_map, wide_sittings
 from ..operators.history import LagSpec, gap_since, person_history
-from ..session import path_exists, work_path
+from ..session import input_key, path_exists, work_path
 from ..sources.sinks import write_parquet
 from ..sources.tables import empty_sittings, read_optional_sittings, read_table, spread, union_ragged
 
@@ -88,7 +88,7 @@ def build_wide_table(spark: SparkSession, data_dir: str, spine: str, stage_dir:
 
 
 def wide_table_path(spark: SparkSession, data_dir: str, spine: str) -> str:
-    return work_path(spark, "tables", spine, key=data_dir)
+    return work_path(spark, "tables", spine, key=input_key(spark, data_dir))
 
 
 def write_wide_table(spark: SparkSession, data_dir: str, spine: str = "train_labels",

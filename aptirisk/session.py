@@ -9,11 +9,13 @@ private temporary folder (tests and single-machine runs).
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
+# Tables that saved wide tables, models and bundles are made from.
+SAVED_FROM = ("a_sittings", "b_sittings", "train_labels", "score_requests")
+
 # Settings a job session should carry: adaptive execution re-plans joins and
 # coalesces shuffle partitions at runtime and splits skewed join partitions.
 RECOMMENDED_CONF = {
@@ -80,20 +82,34 @@ def work_path(spark: SparkSession, *parts: str, key: str | None = None) -> str:
     return "/".join([root] + segs)
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and its file system; a path without a scheme lies in the cluster's default one."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(path.replace("file://", "").replace("file:", ""))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def input_key(spark: SparkSession, data_dir: str, tables=SAVED_FROM) -> str:
+    """The input folder with the names, sizes and times of its files of ``tables``.
+
+    Saved tables and models carry it in their path, so new or changed input
+    files never meet results of the old ones.
+    """
+    hpath, fs = _file_system(spark, data_dir)
+    found = []
+    for table in fs.listStatus(hpath):
+        if table.getPath().getName().rpartition(".")[0] in tables:
+            # A folder of part files counts by its files.
+            files = fs.listStatus(table.getPath()) if table.isDirectory() else [table]
+            found += [f"{table.getPath().getName()}/{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files]
+    return "\n".join([data_dir, *sorted(found)])
+
+
 def reliable_checkpoint(df):
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     checkpoint_root(df.sparkSession)

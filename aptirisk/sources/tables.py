@@ -14,6 +14,9 @@ from pyspark.errors import AnalysisException
 
 from .. import spec
 
+# Largest scan that is spread over the cores before its lists are parsed.
+SPREAD_BYTES = 1 << 30
+
 SITTING_TABLES = {"A": "a_sittings", "B": "b_sittings"}
 
 
@@ -64,12 +67,13 @@ def read_sittings(spark: SparkSession, data_dir: str, test: str, fmt: str = "par
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan with fewer partitions than the cluster has cores.
 
-    The list parsing is CPU-heavy. On a large input the file splits already
-    give many tasks and this is a no-op; a small input stored as one row group
-    would otherwise be parsed by a single task.
+    The list parsing is CPU-heavy, and a small input stored as one row group would
+    be parsed by a single task. A scan above ``SPREAD_BYTES`` is never shuffled: its
+    file splits give enough tasks.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= SPREAD_BYTES and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 

@@ -19,6 +19,7 @@ from ..operators.featurize import feature_columns, features_map, identity_column
 from ..session import work_path
 from ..sources.tables import SITTING_TABLES, text_schema
 
+KEEP_FILES = "36500d"  # age up to which arriving files count
 KEEP = ["test_id", "primary_key", "test_date", "age", "test_date_year", "test_date_month"]
 
 
@@ -28,12 +29,15 @@ def all_feature_names() -> list[str]:
 
 
 def sitting_stream(spark: SparkSession, source_dir: str, test: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of one sitting type: every file in ``source_dir`` named like its table."""
-    reader = (spark.readStream.schema(text_schema(spec.LAYOUTS[test]))
-              .option("pathGlobFilter", f"{SITTING_TABLES[test]}*.parquet"))
+    """A file stream of one sitting type.
+
+    Reads every file in ``source_dir`` named like its table, and the part files of every
+    folder named so. No file is too old to be read: late files may carry old times.
+    """
+    reader = spark.readStream.schema(text_schema(spec.LAYOUTS[test])).option("maxFileAge", KEEP_FILES)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir}/{SITTING_TABLES[test]}*.parquet")
 
 
 def featurise_stream(raw: DataFrame, test: str) -> DataFrame:
