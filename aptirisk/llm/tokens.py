@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -44,11 +46,11 @@ def read_vocabulary(path: str | None = None) -> str:
 class _Places(dict):
     """Numbers pieces as they are first met; ``fresh`` lists those without ids yet."""
 
-    def __init__(self, encoder: TextEncoder) -> None:
-        self.encoder, self.fresh = encoder, []
+    def __init__(self, numbers: Iterator[int]) -> None:
+        self.next_number, self.fresh = numbers.__next__, []
 
     def __missing__(self, piece: str) -> int:
-        self[piece] = place = self.encoder.known + len(self.encoder.inner.fresh) + len(self.encoder.heads.fresh)
+        place = self[piece] = self.next_number()
         self.fresh.append((place, piece))
         return place
 
@@ -68,29 +70,47 @@ class TextEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known = 0
-        self.heads, self.inner = None, None
-        self.inner, self.heads = _Places(self), _Places(self)
+        """Start with an empty memory."""
+        self.known, self.used = 0, 0
+        numbers = count()
+        self.inner, self.heads = _Places(numbers), _Places(numbers)
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.used = 0
-        self.begin, self.length, self.loose = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64), np.zeros(1 << 18, bool)
+        self.begin, self.length, self.met, self.loose = (np.zeros(1 << 18, kind) for kind in (np.int64, np.int64, np.int64, bool))
+
+    def forget_rare(self) -> None:
+        """Keep only pieces met twice or more; if those are most of them, none."""
+        keep = self.met[:self.known] > 1
+        if 2 * np.count_nonzero(keep) > self.known:
+            self.forget()
+            return
+        pieces = [(piece, place) for piece, place in self.inner.items() if keep[place]]
+        places = np.array([place for _, place in pieces], np.int64)
+        begin, length, loose, ids = self.begin[places], self.length[places], self.loose[places], self.ids
+        self.forget()
+        for piece, _ in pieces:
+            self.inner[piece] = self.inner.next_number()
+        self.known, self.used = len(pieces), int(length.sum())
+        ends = np.cumsum(length)
+        self.ids = np.concatenate([ids[np.repeat(begin - ends + length, length) + np.arange(self.used)], self.ids])
+        self.begin, self.length, self.loose, self.met = (np.concatenate([x, np.zeros_like(x)]) for x in (ends - length, length, loose, np.zeros(len(pieces), np.int64)))
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self) -> None:
         """Encode the fresh pieces: those with one leading space in one go, told apart by their first token."""
-        plain, joined, loose = [], [], []
+        simple, plain, joined, loose = [], [], [], []
         for place, piece in self.inner.fresh:
-            kind = plain if _PLAIN(piece) else joined if piece and " " not in piece and not piece[-1].isspace() else loose
+            kind = (simple if piece.isascii() else plain) if _PLAIN(piece) else joined if piece and " " not in piece and not piece[-1].isspace() else loose
             kind.append((place, piece))
         places, lengths, ids = [], [], []
-        for pieces, tokenizer in ((plain, self.words), (joined, self.tokenizer)):
+        for pieces, tokenizer in ((simple, self.words), (plain, self.words), (joined, self.tokenizer)):
             for k in range(0, len(pieces), 2000):
                 part = pieces[k:k + 2000]
                 if tokenizer is self.words:
                     text = "\n ".join([piece for _, piece in part]).replace(".", "\n.").replace(",", "\n,")
-                    text = (" " + text).encode().decode("latin-1").translate(_ALL_BUT_LINE_ENDS)
+                    text = " " + text
+                    text = text.replace(" ", SPACE) if pieces is simple else text.encode().decode("latin-1").translate(_ALL_BUT_LINE_ENDS)
                 else:
                     text = " " + " ".join([piece for _, piece in part])
                 got = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
@@ -111,7 +131,8 @@ class TextEncoder:
         while self.used + len(new) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while self.known + len(places) > len(self.begin):
-            self.begin, self.length, self.loose = (np.concatenate([x, np.zeros_like(x)]) for x in (self.begin, self.length, self.loose))
+            self.begin, self.length, self.met, self.loose = (
+                np.concatenate([x, np.zeros(max(len(x), 1 << 18), x.dtype)]) for x in (self.begin, self.length, self.met, self.loose))
         self.ids[self.used:self.used + len(new)] = new
         self.begin[places], self.length[places] = self.used + np.cumsum(size) - size, size
         self.loose[[place for place, _ in loose]] = True
@@ -127,27 +148,28 @@ class TextEncoder:
             lists = self._plain([t or "" for t in texts])
             return np.array([i for x in lists for i in x], np.uint32), np.cumsum([0] + [len(x) for x in lists])
         if self.known > REMEMBERED:
-            self.forget()
-        places, count = [], []
+            self.forget_rare()
+        places, sizes = [], []
         for text in texts:
             head, *rest = (text or "").split(" ")
             places.append(self.heads[head])
             places += map(self.inner.__getitem__, rest)
-            count.append(len(rest) + 1)
+            sizes.append(len(rest) + 1)
         if not texts:
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self._learn()
-        at, ends = np.array(places, np.int64), np.cumsum(count)
+        at, ends = np.array(places, np.int64), np.cumsum(sizes)
         # A piece that ends in white space before another space was cut wrongly: cut those texts with care.
         odd = self.loose[at]
         odd[ends - 1] = False
         for k in np.unique(np.searchsorted(ends, np.flatnonzero(odd), "right"))[::-1].tolist():
             head, *rest = _CUTS.split(texts[k])
-            places[ends[k] - count[k]:ends[k]] = [self.heads[head], *map(self.inner.__getitem__, rest)]
-            count[k] = len(rest) + 1
+            places[ends[k] - sizes[k]:ends[k]] = [self.heads[head], *map(self.inner.__getitem__, rest)]
+            sizes[k] = len(rest) + 1
         if odd.any():
             self._learn()
-            at, ends = np.array(places, np.int64), np.cumsum(count)
+            at, ends = np.array(places, np.int64), np.cumsum(sizes)
+        self.met[:self.known] += np.bincount(at, minlength=self.known)
         length = self.length[at]
         total = np.concatenate([[0], np.cumsum(length)])
         take = np.repeat(self.begin[at] - total[:-1], length) + np.arange(total[-1])

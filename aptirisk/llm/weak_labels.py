@@ -3,7 +3,8 @@
 Each heuristic votes good, bad or nothing on a document. Expectation-maximisation over the
 counts of all vote patterns in the corpus estimates how accurate every heuristic is, and
 from that how likely each pattern means a good document. These posteriors are the weighted
-labels on which a linear scorer over hashed words and word shapes is trained.
+labels on which a linear scorer over hashed words and word shapes is trained. Its weights
+are one bounded array, so scoring a document is a look-up per word.
 """
 
 from __future__ import annotations
@@ -12,19 +13,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aptirisk.llm import bytetext
 from aptirisk.llm.quality_rules import measure
-from aptirisk.llm.workspace import stored
 
 MAX_TAUGHT = 20_000  # documents the scorer is trained on, at most about
-BUCKETS = 1 << 14  # of hashed words
+BUCKET_BITS = 13  # of hashed words, and as many of word shapes
+STEPS, RATE, PENALTY = 100, 0.2, 1e-6  # of the training
 NONE, BAD, GOOD = 0, 1, 2
 #: Per heuristic: a measure, the bound beyond which it votes bad, and the one within which it votes good.
 HEURISTICS = {
@@ -78,47 +76,100 @@ def good_share(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> t
     return posterior, accuracy
 
 
-def tokens(text: Column) -> Column:
-    """Lower-case words, and every word's shape: letters as a, digits as 9."""
-    text = F.coalesce(text, F.lit(""))
-    shapes = F.regexp_replace(F.regexp_replace(text, r"\p{L}+", "a"), r"\p{N}+", "9")
-    return F.concat(F.split(F.lower(text), r"\s+"), F.transform(F.split(shapes, r"\s+"), lambda s: F.concat(F.lit("\t"), s)))
+def _shape_bytes() -> np.ndarray:
+    """Letters as a, digits as 9; other bytes stand for themselves."""
+    out = np.arange(256, dtype=np.uint8)
+    out[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = ord("a")
+    out[0x30:0x3A] = ord("9")
+    return out
+
+
+_SHAPES = _shape_bytes()
+
 
+def hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, bucket and value of every hashed word and word shape.
 
-def _scored(model: PipelineModel, docs: DataFrame, keep: list[str]) -> DataFrame:
-    made = model.transform(docs.select(*keep, tokens(F.col("text")).alias("tokens")))
-    return made.select(*keep, vector_to_array("probability")[1].alias("score"))
+    A shape has one sign for each run of letters, of digits or of the same mark. The values of
+    a text's words have length 1 as a vector, and so have those of its shapes.
+    """
+    data, offsets = bytetext.buffer_of(texts)
+    starts, ends, first = bytetext.spans(data, offsets, bytetext.NOT_WHITESPACE)
+    shapes = _SHAPES[data]
+    keep = np.ones(len(data), bool)
+    keep[1:] = shapes[1:] != shapes[:-1]
+    keep[starts] = True
+    place = np.concatenate([[0], np.cumsum(keep)])
+    kinds = [bytetext.span_hashes(data, starts, ends, bytetext.LOWER_VALUES), bytetext.span_hashes(shapes[keep], place[starts], place[ends], bytetext.BYTE_VALUES)]
+    document = np.repeat(np.arange(len(texts)), np.diff(first))
+    out = []
+    for k, hashes in enumerate(kinds):
+        cells = (document << (BUCKET_BITS + 1)) | (k << BUCKET_BITS) | (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        cells, n = np.unique(cells, return_counts=True)
+        own = cells >> (BUCKET_BITS + 1)
+        out.append((own, cells & ((2 << BUCKET_BITS) - 1), n / np.sqrt(np.bincount(own, n.astype(float) ** 2, len(texts)))[own]))
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
+def linear_score(document: np.ndarray, bucket: np.ndarray, value: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """The last weight is the constant."""
+    return 1 / (1 + np.exp(-np.clip(np.bincount(document, value * weights[bucket], n) + weights[-1], -30, 30)))
+
+
+def train(document: np.ndarray, bucket: np.ndarray, value: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression on labels between 0 and 1, by gradient steps scaled per weight (Adam)."""
+    weights = np.zeros((2 << BUCKET_BITS) + 1)
+    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    for step in range(1, STEPS + 1):
+        error = linear_score(document, bucket, value, weights, len(good)) - good
+        gradient = np.append(np.bincount(bucket, value * error[document], len(weights) - 1), error.sum()) / len(good) + PENALTY * weights
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
+        weights -= RATE * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+    return weights
+
+
+def _taught(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document: its vote pattern, buckets and values."""
+    for batch in bytetext.slices(batches):
+        texts = batch.column("text")
+        cast = votes(texts)
+        document, bucket, value = hashed(texts)
+        order = np.argsort(document, kind="stable")
+        edges = np.searchsorted(document[order], np.arange(len(texts) + 1)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(pa.array(edges), pa.array(x[order].astype(kind))) for x, kind in ((bucket, np.int32), (value, np.float32))]
+        yield pa.record_batch([pa.array(cast @ 3 ** np.arange(cast.shape[1])), *lists], ["pattern", "bucket", "value"])
 
 
-def fit(docs: DataFrame, max_taught: int = MAX_TAUGHT) -> PipelineModel | float:
-    """The trained scorer, or one score for all if every document gets the same label.
+def fit(docs: DataFrame, max_taught: int = MAX_TAUGHT) -> np.ndarray:
+    """The scorer's weights.
 
     Vote patterns are counted over all documents; the scorer then learns from a sample of at
-    most about ``max_taught``, each in it twice: as good and as bad, weighted by the posterior.
+    most about ``max_taught``. Without documents all weights are 0.
     """
     counted = docs.select("text").mapInArrow(_patterns, "pattern long").groupBy("pattern").agg(F.count("*").alias("n")).orderBy("pattern").collect()
     if not counted:
-        return 0.0
+        return np.zeros((2 << BUCKET_BITS) + 1)
     keys, counts = np.array([r.pattern for r in counted]), np.array([r.n for r in counted], float)
     posterior, _ = good_share(keys[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3, counts)
     every = max(1, -(-int(counts.sum()) // max_taught))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0).select(F.col("text").alias("kept"), "text")
-    known = docs.sparkSession.createDataFrame(list(zip(keys.tolist(), posterior.tolist())), "pattern long, good double")
-    rows = sample.mapInArrow(_patterns, "kept string, pattern long").join(F.broadcast(known), "pattern")  # at most 3 ** 7 patterns
-    labels = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("good").alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - F.col("good")).alias("weight"))))
-    taught = stored(rows.select("kept", labels.alias("as")).select(F.col("kept").alias("text"), "as.label", "as.weight").where("weight > 0.001"), "quality-taught")
-    if taught.select("label").distinct().count() < 2:
-        return float(posterior @ counts / counts.sum())
-    stages = [HashingTF(numFeatures=BUCKETS, inputCol="tokens", outputCol="counts"), Normalizer(inputCol="counts", outputCol="features"),
-              LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=60, standardization=False)]
-    return Pipeline(stages=stages).fit(taught.select(tokens(F.col("text")).alias("tokens"), "label", "weight"))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(every)) == 0).select("text")
+    rows = sample.mapInArrow(_taught, "pattern long, bucket array<int>, value array<float>").toArrow()
+    bucket, value = (rows[c].combine_chunks() for c in ("bucket", "value"))
+    document = np.repeat(np.arange(rows.num_rows), pa.compute.list_value_length(bucket).to_numpy(zero_copy_only=False))
+    good = posterior[np.searchsorted(keys, rows["pattern"].to_numpy())]
+    return train(document, bucket.flatten().to_numpy(), value.flatten().to_numpy(), good)
 
 
 def score(docs: DataFrame) -> DataFrame:
-    """doc_id, score (0 to 1, higher is better) and kept (0.5 or more) of every row; null and empty texts are scored as empty."""
-    model = fit(docs)
-    scored = docs.select("doc_id", F.lit(model).alias("score")) if isinstance(model, float) else _scored(model, docs, ["doc_id"])
-    return scored.withColumn("kept", F.col("score") >= 0.5)
+    """doc_id, score (0 to 1, higher is better) and kept (0.5 or more) of every row; null and empty texts get the scorer's constant."""
+    weights = fit(docs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bytetext.slices(batches):
+            value = linear_score(*hashed(batch.column("text")), weights, batch.num_rows)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(value), pa.array(value >= 0.5)], ["doc_id", "score", "kept"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, score double, kept boolean")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def test_good_documents_are_kept(spark):
         return " ".join(rng.choice(common) if rng.random() < 0.5 else f"{rng.choice(list('bcdf'))}{rng.choice(list('aeiou'))}{rng.choice(['ting', 'ler', 'mo'])}" for _ in range(n)) + "."
 
     good = [(k, prose(150)) for k in range(150)]
-    bad = [(1000 + k, " ".join(f"{w}###" for w in prose(80).split())) for k in range(50)]
+    # Four heuristics of seven vote against these: repeats, symbols, no common words, punctuation.
+    bad = [(1000 + k, f"zork{k % 7}### blip$$$ " * 40) for k in range(50)]
     docs = spark.createDataFrame([(i, t, 0) for i, t in good + bad] + [(5000, None, 0), (5001, "", 0), (None, "x", 0)], "doc_id long, text string, score int")
     got = {r.doc_id: r for r in weak_labels.score(docs).collect()}
     assert len(got) == 203 and got[5000].score == got[5001].score
