@@ -19,9 +19,10 @@ from ..operators.blend import (expand_candidates, mean_blend, random_weight_cand
 from ..operators.calibration import apply_isotonic, fitted_knots, fit_isotonic
 from ..session import work_path
 from ..sources.sinks import write_predictions_csv
-from ..sources.tables import read_table
+from ..sources.tables import read_table, tagged_sittings
 
 MODELS = spec.MODEL_COLUMNS
+MONTH_TEXT = r"^[0-9]{4}(0?[1-9]|1[0-2])(\.0)?$"  # a year and a month, as exports write them
 
 
 def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,6 +230,24 @@ def calibrated_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", "n", "auc", "brier", "ece", "composite")
 
 
+def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test month: mean calibrated blend of the stored scores against the observed positive rate.
+
+    A scored sitting counts once in each month its records name, or under NULL if none is readable.
+    """
+    wide = labelled_scores(spark, data_dir)
+    cal = calibrate_wide(wide, fit_calibrators(long_scores(wide)))
+    complete = " AND ".join(f"`{m}_cal` IS NOT NULL" for m in MODELS)
+    scored = cal.where(complete).select("test_id", "label", weighted_blend(
+        {f"{m}_cal": w for m, w in spec.SHIPPED_WEIGHTS.items()}, clip_inputs=()).alias("score"))
+    date = F.col("test_date")
+    month = F.substring(date, 1, 4).cast("int") * 100 + F.regexp_extract(date, MONTH_TEXT, 1).cast("int")
+    months = tagged_sittings(spark, data_dir, columns=lambda lay: [F.col("test_id"), date]).where(
+        date.rlike(MONTH_TEXT)).select("test_id", month.alias("test_month")).distinct()
+    return scored.join(months, "test_id", "left").groupBy("test_month").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg(F.col("label").cast("double")).alias("positive_rate"))
+
+
 # ---- blend weights -----------------------------------------------------------
 
 def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from .. import spec
 from . import sqlparts as S
 from ..functions.lists import pooled_mean
 from ..functions.text import decode_age, fractional_year, year_digits
-from ..operators.history import LagSpec, gap_since, history_order_sequence, person_history
+from ..operators.history import LagSpec, gap_since, history_order_sequence, person_history, segment_sizes
 from ..sources.tables import read_table, tagged_sittings
 from .common import history_inputs, labelled_rows
 
@@ -38,6 +38,13 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("test_id", "primary_key", "label", *[f"prev_{v}" for v in spec.LAG_VALUES])
 
 
+def segment_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the history jobs cut each person's rows into segments: shows whether the id prefix still suits the data."""
+    rows = labelled_rows(spark, data_dir, columns=lambda lay: [
+        F.col("test_id"), F.col("primary_key"), fractional_year("test_date").alias("test_date_numeric")])
+    return segment_sizes(rows)
+
+
 def test_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years since the same person's previous labelled sitting (only after a known date)."""
     rows = _history_rows(spark, data_dir).select("test_id", "primary_key", "test_date_numeric")

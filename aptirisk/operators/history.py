@@ -47,6 +47,17 @@ class LagSpec:
     out_prefix: str = "prev_"
 
 
+SEGMENT_PREFIX = 3  # leading characters of the sitting id that tell segments of one person and date apart
+
+
+def segment_sizes(df: DataFrame, key: str = "primary_key", date: str = "test_date_numeric", tiebreak: str = "test_id",
+                  prefix_len: int = SEGMENT_PREFIX) -> DataFrame:
+    """Per person: rows, and number and largest size of the segments that ``person_history`` cuts them into."""
+    sizes = df.filter(F.col(key).isNotNull()).groupBy(
+        key, date, F.substring(F.col(tiebreak), 1, prefix_len).alias("prefix")).agg(F.count(F.lit(1)).alias("n"))
+    return sizes.groupBy(key).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("segments"), F.max("n").alias("largest_segment"))
+
+
 def _dedup(seq):
     return list(dict.fromkeys(seq))
 
@@ -54,7 +65,7 @@ def _dedup(seq):
 def person_history(df: DataFrame, lags: list[LagSpec], key: str = "primary_key",
                    date: str = "test_date_numeric", tiebreak: str = "test_id",
                    profile: bool = False, test_col: str = "test", age_col: str = "age",
-                   prefix_len: int = 3) -> DataFrame:
+                   prefix_len: int = SEGMENT_PREFIX) -> DataFrame:
     """Add previous-row values (and optionally person profiles) to every row.
 
     Values are NULL on a person's first row and wherever ``key`` is NULL. With
