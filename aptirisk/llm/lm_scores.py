@@ -3,8 +3,8 @@
 Words outside a bounded vocabulary share one id, so word counts fit in every task. Each
 document is exploded into its distinct word pairs; these are shuffled once, by pair, and
 that partitioning serves both the table of pair counts and the join of the counts to the
-pairs of each document. A pair that the corpus holds too rarely backs off to its second
-word. The logarithms are summed per document.
+pairs of each document. A pair that only one document holds says nothing about others, so it
+backs off to its second word. The logarithms are summed per document.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from aptirisk.llm import bytetext
 from aptirisk.llm.workspace import stored
 
 VOCABULARY = 100_000  # most frequent words with an id of their own
-MIN_PAIR_COUNT = 2  # rarer pairs have no entry in the count table
 BACKOFF = 0.4
 EDGE, OTHER = 0, 1  # ids of a document's edge and of all words outside the vocabulary
 SHIFT = 20  # bits of a word id in a pair
@@ -75,10 +74,11 @@ def pairs_of(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return document[begin], pair[begin], np.diff(np.append(begin, len(pair)))
 
 
-def score(docs: DataFrame, size: int = VOCABULARY, min_count: int = MIN_PAIR_COUNT, backoff: float = BACKOFF) -> DataFrame:
+def score(docs: DataFrame, size: int = VOCABULARY, backoff: float = BACKOFF) -> DataFrame:
     """Per doc_id: n_tokens (words and one edge), log_score (natural logarithm, summed) and its mean per token.
 
-    A null or empty text has one token, the edge. Rows with the same doc_id, or none, are scored together.
+    A null or empty text has one token, the edge. Rows with the same doc_id, or none, are scored
+    together; rows without one do not count as a further document that holds a pair.
     """
     known, counts, total = vocabulary(docs, size)
     texts = docs.count()
@@ -95,14 +95,14 @@ def score(docs: DataFrame, size: int = VOCABULARY, min_count: int = MIN_PAIR_COU
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each pair's logarithm times how often the document has it."""
         for batch in batches:
-            pair, n, pair_count = (batch.column(k).to_numpy() for k in (1, 2, 3))
+            pair, n, pair_count, shared = (batch.column(k).to_numpy(zero_copy_only=False) for k in (1, 2, 3, 4))
             backed_off = np.log(backoff) + logs[pair & ((1 << SHIFT) - 1)] - np.log(total + texts)
-            value = np.where(pair_count >= min_count, np.log(pair_count) - logs[pair >> SHIFT], backed_off)
+            value = np.where(shared, np.log(pair_count) - logs[pair >> SHIFT], backed_off)
             yield pa.record_batch([batch.column(0), batch.column(2), pa.array(n * value)], ["doc_id", "n", "value"])
 
     exploded = docs.select("doc_id", "text").mapInArrow(explode, f"doc_id {kind}, pair long, n int").repartition("pair")
-    table = exploded.groupBy("pair").agg(F.sum("n").alias("pair_count"))
-    weighed = exploded.join(table, "pair").select("doc_id", "pair", "n", "pair_count").mapInArrow(weigh, f"doc_id {kind}, n int, value double")
+    table = exploded.groupBy("pair").agg(F.sum("n").alias("pair_count"), F.coalesce(F.min("doc_id") < F.max("doc_id"), F.lit(False)).alias("shared"))
+    weighed = exploded.join(table, "pair").select("doc_id", "pair", "n", "pair_count", "shared").mapInArrow(weigh, f"doc_id {kind}, n int, value double")
     summed = weighed.groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), F.sum("value").alias("log_score"))
     return summed.withColumn("mean_log_score", F.col("log_score") / F.col("n_tokens"))
 

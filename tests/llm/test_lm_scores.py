@@ -22,11 +22,15 @@ def plain(rows: list[tuple], size: int) -> dict:
     texts = [["<edge>", *(w if w in named else "<other>" for w in own), "<edge>"] for own in words]
     ones = Counter(w for own in texts for w in own[1:])
     pairs = Counter(p for own in texts for p in zip(own, own[1:]))
+    holders = defaultdict(set)
+    for (i, _), own in zip(rows, texts):
+        for pair in zip(own, own[1:]):
+            holders[pair] |= {i} - {None}
     out = defaultdict(lambda: [0, 0.0])
     for (i, _), own in zip(rows, texts):
         for a, b in zip(own, own[1:]):
             out[i][0] += 1
-            out[i][1] += math.log(pairs[a, b] / ones[a]) if pairs[a, b] >= 2 else math.log(0.4 * ones[b] / sum(ones.values()))
+            out[i][1] += math.log(pairs[a, b] / ones[a]) if len(holders[a, b]) > 1 else math.log(0.4 * ones[b] / sum(ones.values()))
     return out
 
 
