@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
-from aptirisk.jobs import evaluation, history
+from aptirisk.jobs import audits, evaluation, history
 
 
 def test_segments_cover_every_person(spark, odd_dir):
@@ -32,3 +33,28 @@ def test_drift_counts_each_month_once(spark, odd_dir):
                 labels[month].append(r.label)
     assert {k: r.n for k, r in got.items()} == {k: len(v) for k, v in labels.items()}
     assert all(r.positive_rate == pytest.approx(sum(labels[k]) / len(labels[k])) and 0 <= r.mean_score <= 1 for k, r in got.items())
+
+
+def test_stratified_split_takes_a_fifth_of_each_label(spark, odd_dir):
+    rows = history.stratified_split(spark, odd_dir).collect()
+    labels = [(r.test_id, r.label) for r in spark.read.parquet(f"{odd_dir}/train_labels.parquet").select("test_id", "label").collect()]
+    assert sorted((r.test_id, r.label) for r in rows) == sorted(labels)
+    for label, n in Counter(label for _, label in labels).items():
+        assert abs(sum(r.label == label and r.split == "validation" for r in rows) - 0.2 * n) <= 1
+
+
+def test_unseen_test_types_get_the_category_count(spark, tmp_path):
+    spark.createDataFrame([("T1", "B", 0), ("T2", "A", 1), ("T3", "a", 0)], "test_id string, test string, label int").write.parquet(f"{tmp_path}/train_labels.parquet")
+    spark.createDataFrame([("T4", "A "), ("T5", "a")], "test_id string, test string").write.parquet(f"{tmp_path}/score_requests.parquet")
+    got = {r.test_id: (r.origin, r.test_index) for r in history.test_type_encoding(spark, str(tmp_path)).collect()}
+    assert got == {"T1": ("train", 1.0), "T2": ("train", 0.0), "T3": ("train", 2.0), "T4": ("request", 3.0), "T5": ("request", 2.0)}
+
+
+def test_table_profile_counts_missing_cells(spark, odd_dir):
+    got = {(r.table_name, r.column_name): r for r in audits.table_profile(spark, odd_dir).collect()}
+    for table in ("model_scores", "train_labels"):
+        frame = pq.read_table(f"{odd_dir}/{table}.parquet")
+        for name in frame.column_names:
+            missing = sum(v is None or v != v for v in frame[name].to_pylist())
+            assert (got[table, name].row_count, got[table, name].null_count) == (len(frame), missing)
+    assert got["model_scores", "scored_at"].data_type == "timestamp_ntz" and got["train_labels", "label"].data_type == "int"
