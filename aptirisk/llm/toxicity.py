@@ -164,7 +164,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     known = labels.where(F.col("toxic").isNotNull() & (fold() != 0)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     every = max(1, -(-known.count() // max_labelled))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    labelled = stored(docs.select("doc_id", "text").join(known, "doc_id").withColumn("part", fold()), "toxicity-labelled")
+    # About ``max_labelled`` ids at most, so they go to every task and no text is shuffled.
+    labelled = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").withColumn("part", fold()), "toxicity-labelled")
     lexicon = learn_lexicon(labelled.where("part in (1, 2)"))
     table = stored(with_features(labelled.where("part in (3, 4)"), lexicon, ["toxic", "part"]).coalesce(4), "toxicity-features")
     rates = {r.part: r for r in table.groupBy("part").agg(F.avg("toxic").alias("rate"), F.count("*").alias("n")).collect()}
