@@ -30,8 +30,9 @@ _ENDS[list(b".!?")] = True
 def runs(texts: pa.Array, min_sentences: int, min_words: int) -> tuple[np.ndarray, ...]:
     """All runs of sentences: hash, first and last byte, and each document's first run.
 
-    A run starts at each sentence and is the shortest with ``min_sentences`` sentences and
-    ``min_words`` words. Ends of texts too short for another run start none.
+    From each sentence starts, and on each sentence ends, the shortest run with ``min_sentences``
+    sentences and ``min_words`` words that fits into the text; so runs cover every sentence of a
+    repeated passage. A text with fewer sentences but enough words is one run.
     """
     data, offsets = bytetext.buffer_of(texts)
     starts, ends, first = bytetext.spans(data, offsets, bytetext.NOT_WHITESPACE)
@@ -52,7 +53,17 @@ def runs(texts: pa.Array, min_sentences: int, min_words: int) -> tuple[np.ndarra
     final = np.maximum(k + min_sentences - 1, np.searchsorted(close, open_ + min_words - 1))
     whole = final < len(close)
     whole[whole] = document[close[final[whole]]] == document[open_[whole]]
-    begin, end = open_[whole], close[final[whole]]
+    # The shortest run that ends on a sentence, where that is not the shortest from its start.
+    start = np.minimum(k - min_sentences + 1, np.searchsorted(open_, close - min_words + 1, "right") - 1)
+    more = start >= 0
+    more[more] = document[open_[start[more]]] == document[close[more]]
+    more[more] = final[start[more]] != k[more]
+    sentences = np.searchsorted(close, first)
+    short = np.flatnonzero((np.diff(sentences) > 0) & (np.diff(sentences) < min_sentences) & (np.diff(first) >= min_words))
+    begin = np.concatenate([open_[whole], open_[start[more]], first[short]])
+    end = np.concatenate([close[final[whole]], close[more], first[short + 1] - 1])
+    order = np.lexsort((end, begin))
+    begin, end = begin[order], end[order]
     hashes = bytetext.span_hashes(words, begin, end + 1)
     return hashes, starts[begin], ends[end], np.searchsorted(begin, first)
 
@@ -81,7 +92,8 @@ def repeated_runs(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words
     The first occurrence is that with the smallest doc_id (null last), then place. Rows equal
     in doc_id and text count as one document.
     """
-    places = _places(docs, min_sentences, min_words)
+    # Shuffled before they are aggregated: a run takes less room than its hash with a first and a last place.
+    places = _places(docs, min_sentences, min_words).where("hash is not null").repartition("hash")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
     firsts = places.groupBy("hash").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first <> last").select("hash", "first")
     later = places.join(firsts, "hash").where(order != F.col("first"))

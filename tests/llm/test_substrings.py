@@ -11,16 +11,14 @@ from aptirisk.llm import substrings
 
 
 def plain_runs(text: str | None) -> list[str]:
-    """Runs of at least 3 sentences and 20 words, as lower-case words joined by spaces."""
+    """Runs of at least 3 sentences and 20 words that are the shortest from their start or to their end, as lower-case words joined by spaces."""
     sentences = [s.split() for line in (text or "").split("\n") for s in re.findall(r"(?:\S+\s+)*?\S*[.!?](?=\s|$)|\S.*$", line)]
-    out = []
-    for k in range(len(sentences)):
-        for end in range(k + 3, len(sentences) + 1):
-            words = [w for s in sentences[k:end] for w in s]
-            if len(words) >= 20:
-                out.append(" ".join(words).lower())
-                break
-    return out
+    words = [w.lower() for s in sentences for w in s]
+    if len(sentences) < 3:
+        return [" ".join(words)] if len(words) >= 20 else []
+    valid = [(k, end) for k in range(len(sentences)) for end in range(k + 3, len(sentences) + 1) if sum(map(len, sentences[k:end])) >= 20]
+    shortest = [(k, end) for k, end in valid if (k, end - 1) not in valid or (k + 1, end) not in valid]
+    return [" ".join(w for s in sentences[k:end] for w in s).lower() for k, end in shortest]
 
 
 def sentences(rng: np.random.Generator, n: int) -> str:
@@ -62,6 +60,15 @@ def test_only_the_first_occurrence_stays(spark):
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_nothing_is_left_of_a_full_copy(spark):
+    rng = np.random.default_rng(5)
+    texts = [sentences(rng, n) + " The end. Yes." for n in range(9, 60)] + ["one long line of few words " * 5, "First half " * 6 + ".\n" + "second half " * 6]
+    docs = spark.createDataFrame([(k + 1000 * copy, t) for copy in range(3) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in substrings.remove_repeats(docs).collect()}
+    assert [got[k] for k in range(len(texts))] == texts
+    assert {t for k, t in got.items() if k >= 1000} == {""}
+
+
 def test_report_counts_what_went(spark):
     rng = np.random.default_rng(9)
     text = sentences(rng, 30)
