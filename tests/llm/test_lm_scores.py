@@ -43,15 +43,15 @@ def check(got, wanted: dict) -> None:
         assert got[i] == (n, pytest.approx(value))
 
 
-@pytest.mark.parametrize("partitions", [1, 9])
-def test_scores_equal_direct_calculation(spark, monkeypatch, partitions):
+@pytest.mark.parametrize("partitions, order", [(1, 2), (9, 2), (9, 3)])
+def test_scores_equal_direct_calculation(spark, monkeypatch, partitions, order):
     monkeypatch.setattr(lm_scores, "RANGE_BYTES", 4000)
     rng = np.random.default_rng(3)
     rows = [(k, " ".join(f"W{x}" for x in rng.zipf(1.4, rng.integers(1, 90)) % 70)) for k in range(40)]
     rows += [(50, None), (51, ""), (52, "!!"), (3, "é same id W1 W2"), (None, "W1"), (None, "W1 W2"), *[(53, rows[0][1])] * 3]
     rows += [(54, "held by one id"), (54, "held by one id"), (55, "nobody else"), (None, "nobody else")]
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in rows], "doc_id long, text string, value double")
-    check(lm_scores.score(docs.repartition(partitions)), plain(rows, 2))
+    check(lm_scores.score(docs.repartition(partitions), order), plain(rows, order))
     assert lm_scores.score(docs.limit(0)).count() == 0
 
 
