@@ -113,7 +113,7 @@ _NODES = pa.schema([("path", pa.binary()), ("parent", pa.binary()), ("depth", pa
                     ("n_children", pa.int64()), ("n_leaves", pa.int64()), ("saved", pa.int64()), ("ends", pa.list_(pa.int64()))])
 
 
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk(batches: Iterator[pa.RecordBatch], shard_conversations: int) -> Iterator[pa.RecordBatch]:
     """The nodes of every shard of rows (conv_id, steps, own_from, leaf)."""
     waiting: list[tuple] = []
     n_turns = 0
@@ -129,20 +129,22 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = turns[k].as_py()
             waiting.append((batch.column(0)[k].as_py(), own, sizes[k].as_py(), batch.column(2)[k].as_py(), batch.column(3)[k].as_py()))
             n_turns += len(own)
-            if len(waiting) >= SHARD_CONVERSATIONS or n_turns >= SHARD_TURNS:
+            if len(waiting) >= shard_conversations or n_turns >= SHARD_TURNS:
                 yield finish()
                 waiting, n_turns = [], 0
     if waiting:
         yield finish()
 
 
-def _shard_nodes(conversations: DataFrame) -> DataFrame:
+def _shard_nodes(conversations: DataFrame, shard_conversations: int) -> DataFrame:
     """Nodes by shard; sorting by turns and id also spreads conversations that are all alike."""
     ordered = conversations.repartitionByRange("steps", "conv_id").sortWithinPartitions("steps", "conv_id")
-    return ordered.mapInArrow(_walk, "path binary, parent binary, depth long, conv_id long, n_convs long, n_children long, n_leaves long, saved long, ends array<long>")
+    return ordered.mapInArrow(
+        lambda batches: _walk(batches, shard_conversations),
+        "path binary, parent binary, depth long, conv_id long, n_convs long, n_children long, n_leaves long, saved long, ends array<long>")
 
 
-def prefix_trie(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prefix_trie(conversations: DataFrame, shard_conversations: int = SHARD_CONVERSATIONS) -> tuple[DataFrame, DataFrame]:
     """The trie of ``conversations`` (conv_id long, turns array of role and text): its nodes, and where conversations end.
 
     Nodes: path (a hash of the node's turns), conv_id (smallest member; with depth it is unique),
@@ -158,12 +160,12 @@ def prefix_trie(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     told = stored(_fingerprints(conversations), "conversation-turns")
     alone = told.select("conv_id", "steps", F.lit(1 << 31).alias("own_from"), F.lit(False).alias("leaf"))
-    found = _shard_nodes(alone).select("path", "depth", "conv_id", (F.size("ends") < F.col("n_convs")).alias("inner"))
+    found = _shard_nodes(alone, shard_conversations).select("path", "depth", "conv_id", (F.size("ends") < F.col("n_convs")).alias("inner"))
     owners = (found.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.first("depth").alias("depth"), F.max("inner").alias("inner"))
               .groupBy("conv_id").agg(F.min("depth").alias("own_from"), F.max(~F.col("inner")).alias("leaf")))
     owned = told.join(owners, "conv_id", "left").select(
         "conv_id", "steps", F.coalesce("own_from", F.lit(1 << 31)).alias("own_from"), F.coalesce("leaf", F.lit(False)).alias("leaf"))
-    parts = stored(_shard_nodes(owned), "trie-parts")
+    parts = stored(_shard_nodes(owned, shard_conversations), "trie-parts")
     sums = [F.sum(c).alias(name) for c, name in (("n_convs", "n_convs"), ("n_children", "n_children"), ("n_leaves", "n_leaves"), ("saved", "saved_tokens"))]
     nodes = stored(parts.groupBy("path").agg(F.first("parent").alias("parent"), F.first("depth").alias("depth"), F.min("conv_id").alias("conv_id"), *sums), "trie-nodes")
     parents = nodes.where("n_children > 0").select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"))

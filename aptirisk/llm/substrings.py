@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aptirisk.llm import bytetext
@@ -68,38 +68,56 @@ def runs(texts: pa.Array, min_sentences: int, min_words: int) -> tuple[np.ndarra
     return hashes, starts[begin], ends[end], np.searchsorted(begin, first)
 
 
+def _document_ranks(batch: pa.RecordBatch) -> np.ndarray:
+    """Each row's place in the order of doc_id (null last), then version; equal rows share one."""
+    names = list(zip(*(batch.column(c).to_pylist() for c in ("doc_id", "version"))))
+    ranks = {name: k for k, name in enumerate(sorted(set(names), key=lambda x: (x[0] is None, x[0] is not None and x[0], x[1])))}
+    return np.array([ranks[name] for name in names], np.int64)
+
+
+def _known_repeats(hashes: np.ndarray, document: np.ndarray, number: np.ndarray) -> np.ndarray:
+    """Which runs also occur in a smaller document, or earlier in their own; rows of one document have equal ``document``."""
+    again = np.flatnonzero(bytetext.repeated(hashes))
+    order = again[np.lexsort((number[again], document[again], hashes[again]))]
+    new = np.ones(len(order), bool)
+    new[1:] = hashes[order[1:]] != hashes[order[:-1]]
+    first = order[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(order) else order
+    out = np.zeros(len(hashes), bool)
+    out[order] = (document[order] != document[first]) | (number[order] != number[first])
+    return out
+
+
 def _places(docs: DataFrame, min_sentences: int, min_words: int) -> DataFrame:
-    """hash, doc_id and place of every run; a place is 16 bits of the text's hash, then the run's number there."""
+    """Every run's hash, doc_id, version (hash of the whole text) and number, and whether it is known to be a repeat.
+
+    Repeats among the documents read together are found at once. They take part in the search no
+    more and get a hash that spreads them, so a very common passage is a few rows from each task.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bytetext.slices(batches):
             hashes, _, _, first = runs(batch.column("text"), min_sentences, min_words)
             row = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            place = batch.column("version").to_numpy()[row] + np.arange(len(row)) - first[row]
-            yield pa.record_batch([pa.array(hashes.view(np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(place)],
-                                  ["hash", "doc_id", "place"])
+            number = np.arange(len(row)) - first[row]
+            known = _known_repeats(hashes, _document_ranks(batch)[row], number)
+            hashes[known] = bytetext.mix(hashes[known] + number[known].astype(np.uint64) + (row[known].astype(np.uint64) << np.uint64(32)))
+            at = pa.array(row)
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), batch.column("doc_id").take(at), batch.column("version").take(at),
+                                   pa.array(number.astype(np.int32)), pa.array(known)], ["hash", "doc_id", "version", "number", "known"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", _version().alias("version"), "text").mapInArrow(run, f"hash long, doc_id {kind}, place long")
-
-
-def _version() -> F.Column:
-    return F.shiftleft(F.pmod(F.xxhash64("text"), F.lit(1 << 16)), 40)
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        run, f"hash long, doc_id {kind}, version long, number int, known boolean")
 
 
 def repeated_runs(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
     """Per document with repeats: its id, version and the numbers of the runs that also occur earlier.
 
-    The first occurrence is that with the smallest doc_id (null last), then place. Rows equal
+    The first occurrence is that with the smallest doc_id (null last), then version, then number. Rows equal
     in doc_id and text count as one document.
     """
-    # Shuffled before they are aggregated: a run takes less room than its hash with a first and a last place.
-    places = _places(docs, min_sentences, min_words).where("hash is not null").repartition("hash")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
-    firsts = places.groupBy("hash").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first <> last").select("hash", "first")
-    later = places.join(firsts, "hash").where(order != F.col("first"))
-    version = F.shiftleft(F.shiftright("place", 40), 40)
-    return later.groupBy("doc_id", version.alias("version")).agg(
-        F.collect_set((F.col("place") - version).cast("int")).alias("runs"))
+    order = Window.partitionBy("hash").orderBy("known", F.col("doc_id").asc_nulls_last(), "version", "number")
+    places = _places(docs, min_sentences, min_words).withColumn("place", F.rank().over(order))
+    return places.where(F.col("known") | (F.col("place") > 1)).groupBy("doc_id", "version").agg(F.collect_set("number").alias("runs"))
 
 
 def cut(texts: pa.Array, found: list[list[int] | None], min_sentences: int, min_words: int) -> tuple[pa.Array, list[int], list[int]]:
@@ -132,7 +150,7 @@ def remove_repeats(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_word
     """
     columns, text, schema = docs.columns, docs.columns.index("text"), docs.schema
     found = repeated_runs(docs.select("doc_id", "text"), min_sentences, min_words)
-    nested = docs.select(F.struct(*columns).alias("document"), F.col("doc_id").alias("id"), _version().alias("text_version"))
+    nested = docs.select(F.struct(*columns).alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_version"))
     joined = nested.join(found, nested.id.eqNullSafe(found.doc_id) & (nested.text_version == found.version), "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,19 +30,18 @@ def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> set[tuple]:
 COLUMNS = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
 
 
-def built(conversations) -> list[tuple]:
-    return [tuple(r) for r in C.with_end_digests(*C.prefix_trie(conversations)).select(*COLUMNS).collect()]
+def built(conversations, **settings: int) -> list[tuple]:
+    return [tuple(r) for r in C.with_end_digests(*C.prefix_trie(conversations, **settings)).select(*COLUMNS).collect()]
 
 
 @pytest.mark.parametrize("shard", [2048, 7])
-def test_trie_equals_the_plain_one(spark, monkeypatch, shard):
+def test_trie_equals_the_plain_one(spark, shard):
     """Made-up chats with few different turns, so that many share their start; small shards split every node."""
-    monkeypatch.setattr(C, "SHARD_CONVERSATIONS", shard)
     rng = np.random.default_rng(2)
     chats = {int(k): [("user" if i % 2 else "assistant", "né" * int(x)) for i, x in enumerate(rng.integers(0, 3, rng.integers(0, 7)))] for k in rng.permutation(150)}
     chats |= {k: [("user", "same"), ("assistant", "answer")] for k in range(200, 240)} | {500: [("user", str(k)) for k in range(300)], -3: []}
     rows = spark.createDataFrame(list(chats.items()), "conv_id long, turns array<struct<role string, text string>>")
-    got = built(rows.repartition(5))
+    got = built(rows.repartition(5), shard_conversations=shard)
     assert len(got) == len(set(got)) and set(got) == plain_trie(chats)
 
 

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from aptirisk.llm import substrings
+from aptirisk.llm import bytetext, substrings
 
 
 def plain_runs(text: str | None) -> list[str]:
@@ -76,3 +76,57 @@ def test_report_counts_what_went(spark):
     got = {r.doc_id: r for r in substrings.remove_repeats(docs, report=True).collect()}
     assert got[1].n_words_cut == 0 and got[1].text == text
     assert got[2].n_words_cut + len(got[2].text.split()) == len(text.split())
+
+
+def test_many_rows_without_an_id_and_texts_that_share_one(spark):
+    """Rows without an id are told apart by their whole text, and so are two texts of one id."""
+    rng = np.random.default_rng(12)
+    alone = [sentences(rng, 12) for _ in range(1000)]
+    shared = [sentences(rng, 12) for _ in range(2)]
+    rows = [(None, t) for t in alone] + [(None, alone[k] + "\n" + alone[k + 1]) for k in range(0, 200, 2)] + [(None, alone[3])] * 3
+    rows += [(5, shared[0]), (5, shared[1]), (6, shared[1] + "\nA new end.")]
+    got = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(7))
+    texts = sorted((r.text for r in got.collect()))
+    assert len(texts) == len(rows)
+    assert all(texts.count(t) >= 1 for t in shared) and "A new end." in texts
+    words = sum(len(t.split()) for t in texts)
+    # Each made-up text stays once; its repeated rows are one document and stay whole, or go whole where a longer text holds it first.
+    assert words <= sum(len(t.split()) for t in alone + shared + [alone[3]] * 3) + 3
+    assert words >= sum(len(t.split()) for t in alone + shared)
+
+
+def brute_force_cuts(docs: dict[int, str]) -> dict[int, str]:
+    """Words that stay, by comparing the runs of all documents in order; sentences end as the plain definition says."""
+    seen, out = set(), {}
+    for key in sorted(docs):
+        ends = [s.split() for line in docs[key].split("\n") for s in re.findall(r"(?:\S+\s+)*?\S*[.!?](?=\s|$)|\S.*$", line)]
+        words = [w for s in ends for w in s]
+        at = np.cumsum([0] + [len(s) for s in ends])
+        gone, own = np.zeros(len(words), bool), []
+        valid = {(a, b) for a in range(len(ends)) for b in range(a + 3, len(ends) + 1) if at[b] - at[a] >= 20}
+        for a, b in sorted(x for x in valid if (x[0], x[1] - 1) not in valid or (x[0] + 1, x[1]) not in valid):
+            run = " ".join(words[at[a]:at[b]]).lower()
+            if run in seen:
+                gone[at[a]:at[b]] = True
+            seen.add(run)
+        out[key] = " ".join(w for w, x in zip(words, gone) if not x)
+    return out
+
+
+def undivided(text: str) -> str:
+    """Text without the words after which a long sentence is divided."""
+    data, offsets = bytetext.buffer_of(pa.array([text]))
+    starts, ends, _ = bytetext.spans(data, offsets, bytetext.NOT_WHITESPACE)
+    hashes = bytetext.span_hashes(data, starts, ends, bytetext.LOWER_VALUES)
+    return " ".join(w for w, h in zip(text.split(), hashes.tolist()) if h % substrings.DIVIDE_ONE_IN or w[-1] in ".!?")
+
+
+def test_what_is_cut_equals_brute_force(spark):
+    rng = np.random.default_rng(13)
+    parts = [undivided(sentences(rng, int(n))) for n in rng.integers(1, 8, 40)]
+    docs = {int(k): "\n".join(parts[x] for x in rng.integers(0, 40, rng.integers(1, 9))) for k in rng.permutation(80)}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string").repartition(5)
+    places = substrings._places(rows, 3, 20)
+    assert places.where("known").count() > 0
+    got = {r.doc_id: " ".join(r.text.split()) for r in substrings.remove_repeats(rows).collect()}
+    assert got == brute_force_cuts(docs)
