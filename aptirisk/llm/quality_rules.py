@@ -39,12 +39,18 @@ MIN_WORDS, MAX_REPEATED_SHARE, WINDOW = 20, 0.30, 8
 
 @dataclass(frozen=True)
 class DivergenceRule:
-    """Largest distances (0 to 1) from the nearest language reference, each judged from a least number of words on."""
+    """Largest distances (0 to 1) from the nearest language reference, each judged from a least number of words on.
+
+    A language is a reference if it has at least ``min_documents`` that pass the base rules and a
+    ``min_share`` of all that do, so that a few odd documents can't vouch for themselves.
+    """
 
     max_class_distance: float = 0.30
     min_words_for_classes: int = 50
     max_word_distance: float = 0.31
     min_words_for_words: int = 150
+    min_documents: int = 10
+    min_share: float = 0.001
 
 
 _CLASS_OF = np.full(256, len(CHARACTER_CLASSES), np.int64)
@@ -134,10 +140,10 @@ def _reference_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                pa.array(row)], ["language", "bin", "total"])
 
 
-def language_references(docs: DataFrame) -> np.ndarray:
-    """One row per language: its average histograms over all documents that pass the base rules.
+def language_references(docs: DataFrame, rule: DivergenceRule = DivergenceRule()) -> np.ndarray:
+    """One row per language with enough documents: its average histograms over all that pass the base rules.
 
-    Languages are the first two or three letters of ``lang`` in lower case; anything else
+    Documents of the other languages are compared with these references too. Languages are the first two or three letters of ``lang`` in lower case; anything else
     (null too) shares one reference. So there are at most some 18,000, however large the corpus is.
     """
     language = F.coalesce(F.regexp_extract(F.lower("lang"), "^([a-z]{2,3})(?![a-z])", 1), F.lit(""))
@@ -146,14 +152,14 @@ def language_references(docs: DataFrame) -> np.ndarray:
             .groupBy("language").agg(F.map_from_entries(F.collect_list(F.struct("bin", "total"))).alias("bins"))
             .orderBy("language").collect())
     table = np.array([[r.bins[k] for k in range(1 + N_CLASSES + N_WORDS)] for r in rows]).reshape(-1, 1 + N_CLASSES + N_WORDS)
-    table = table[table[:, 0] > 0]
+    table = table[table[:, 0] >= max(rule.min_documents, rule.min_share * table[:, 0].sum(), 1)]
     return table[:, 1:] / table[:, :1]
 
 
 def judge(texts: pa.Array, references: np.ndarray, rule: DivergenceRule) -> dict[str, np.ndarray]:
     """Base counts, distances from the nearest reference and the verdict of each text.
 
-    Without any reference (no document passes the base rules) the distances are 0.
+    Without any reference (no language has enough documents) the distances are 0.
     """
     m = measure(texts)
     n = len(m["n_words"])
@@ -177,7 +183,7 @@ def score(docs: DataFrame, rule: DivergenceRule = DivergenceRule()) -> DataFrame
 
     A null or empty text has no words and so fails. Repeated rows are judged one by one.
     """
-    references = language_references(docs)
+    references = language_references(docs, rule)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bytetext.slices(batches):
@@ -192,7 +198,7 @@ def score(docs: DataFrame, rule: DivergenceRule = DivergenceRule()) -> DataFrame
 
 def keep_good(docs: DataFrame, rule: DivergenceRule = DivergenceRule()) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that pass every rule."""
-    references = language_references(docs)
+    references = language_references(docs, rule)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

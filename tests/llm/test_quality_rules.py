@@ -48,3 +48,45 @@ def test_verdicts(spark):
     kept = rules.keep_good(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(30))
     assert rules.score(docs.limit(0)).count() == 0
+
+
+def plain_histograms(text: str) -> tuple[list[float], list[float]]:
+    """Shares of character classes and of common words, counted one by one."""
+    kinds = ["aeiou", "bcdfghjklmnpqrstvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\r\x0b\x0c", "\n", ".,;:!?'\"-()"]
+    classes = [sum(c in kind for c in text) for kind in kinds] + [sum(ord(c) > 127 for c in text)]
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c.isascii() else c for c in text))
+    common = [words.count(w) for w in rules.VOCABULARY]
+    classes, common = classes + [len(text) - sum(classes)], common + [len(words) - sum(common)]
+    return [x / max(sum(classes), 1) for x in classes], [x / max(sum(common), 1) for x in common]
+
+
+def plain_distance(p: list[float], q: list[float]) -> float:
+    def entropy(x: list[float]) -> float:
+        return -sum(v * np.log2(v) for v in x if v)
+
+    return max(entropy([(a + b) / 2 for a, b in zip(p, q)]) - (entropy(p) + entropy(q)) / 2, 0) ** 0.5
+
+
+def test_distances_and_verdicts_equal_brute_force(spark):
+    """Also for junk under a language of its own, for repeated rows and for one very long text."""
+    rng = np.random.default_rng(4)
+    languages = {"en": "the of and to in a is that for it".split(), "de": "der die das und in den von zu für über".split()}
+    rows = []
+    for k in range(60):
+        language = ("en", "de")[k % 2]
+        words = [rng.choice(languages[language]) if rng.random() < 0.5 else "".join(rng.choice(list("aeioubcdfgÜ"), 6)) for _ in range(rng.integers(10, 400))]
+        rows.append((k, " ".join(words) + ".", language))
+    junk = " ".join(f"{x}%$" for x in range(300))
+    rows += [(100, junk, "zz"), (101, junk, "en"), (102, " ".join(f"number {x}" for x in range(40_000)), "en"), (103, rows[3][1], "de"), (103, rows[3][1], "de")]
+    sound = {name: [plain_histograms(t) for _, t, own in rows if own == name and len(t.split()) >= 20] for name in languages}
+    references = [[np.mean([h[k] for h in own], axis=0) for k in (0, 1)] for own in sound.values()]
+    got = rules.score(spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)).collect()
+    assert len(got) == len(rows)
+    texts = {key: text for key, text, _ in rows}
+    for r in got:
+        own = plain_histograms(texts[r.doc_id])
+        by_class, by_word = (min(plain_distance(own[k], list(ref[k])) for ref in references) for k in (0, 1))
+        assert (r.class_distance, r.word_distance) == (pytest.approx(by_class, abs=1e-6), pytest.approx(by_word, abs=1e-6))
+        far = by_class > 0.30 and r.n_words >= 50 or by_word > 0.31 and r.n_words >= 150
+        assert r.kept == (r.n_words >= 20 and not far)
+    assert not any(r.kept for r in got if r.doc_id in (100, 101)) and all(r.kept for r in got if r.doc_id == 103)
