@@ -17,7 +17,7 @@ from ..operators import metrics as M
 from ..operators.blend import (expand_candidates, mean_blend, random_weight_candidates, usable,
                                weighted_blend)
 from ..operators.calibration import apply_isotonic, fitted_knots, fit_isotonic
-from ..session import work_path
+from ..session import reliable_checkpoint, work_path
 from ..sources.sinks import write_predictions_csv
 from ..sources.tables import read_table, tagged_sittings
 
@@ -154,7 +154,7 @@ def fit_calibrators(scored_long: DataFrame, models=MODELS) -> dict:
 
 def isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monotone calibration map of each stored model: fitted label rate per distinct score."""
-    longs = long_scores(labelled_scores(spark, data_dir)).cache()
+    longs = reliable_checkpoint(long_scores(labelled_scores(spark, data_dir)))
     parts = []
     for m, model in fit_calibrators(longs).items():
         knots = fitted_knots(model, longs.filter(F.col("model") == m))
@@ -175,7 +175,7 @@ def calibrate_wide(wide: DataFrame, calibrators: dict, models=MODELS, suffix: st
 
 def isotonic_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored score, labelled or not, mapped through its model's calibrator."""
-    longs = long_scores(labelled_scores(spark, data_dir)).cache()
+    longs = reliable_checkpoint(long_scores(labelled_scores(spark, data_dir)))
     cals = fit_calibrators(longs)
     all_long = _long_unlabelled(distinct_scores(spark, data_dir))
     parts = []
@@ -198,7 +198,7 @@ def _long_unlabelled(wide: DataFrame) -> DataFrame:
 def calibrated_blend_table(spark: SparkSession, data_dir: str, weights=None) -> DataFrame:
     """Per score request: calibrated scores blended with the shipped weights, clipped."""
     weights = weights or spec.SHIPPED_WEIGHTS
-    longs = long_scores(labelled_scores(spark, data_dir)).cache()
+    longs = reliable_checkpoint(long_scores(labelled_scores(spark, data_dir)))
     cals = fit_calibrators(longs)
     requests = read_table(spark, data_dir, "score_requests").select("test_id")
     wide = requests.join(distinct_scores(spark, data_dir), "test_id", "left")
@@ -217,7 +217,7 @@ def calibrated_blend(spark: SparkSession, data_dir: str, output_path: str | None
 
 def calibrated_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of each calibrated stored model and of the mean of the three calibrated scores."""
-    wide = labelled_scores(spark, data_dir).cache()
+    wide = reliable_checkpoint(labelled_scores(spark, data_dir))
     longs = long_scores(wide)
     cals = fit_calibrators(longs)
     cal = calibrate_wide(wide, cals).select("test_id", "test", "label",
@@ -278,9 +278,11 @@ def search_blend_weights(rows: DataFrame, n_candidates: int = 70, seed: int = 42
     candidate (lowest composite, earliest on ties) and the per-candidate table.
     """
     cands = random_weight_candidates(n_candidates, seed)
-    # Persisted: the grouped metrics read the expanded candidate rows several times.
+    # Persisted while the grouped metrics read the expanded candidate rows several times.
     expanded = expand_candidates(rows, cands).persist()
-    scored = M.evaluate(expanded, ["candidate"])
+    evaluated = M.evaluate(expanded, ["candidate"])
+    scored = rows.sparkSession.createDataFrame(evaluated.collect(), evaluated.schema)
+    expanded.unpersist()
     best = scored.orderBy(F.col("composite").asc_nulls_last(), "candidate").first()
     chosen = next(c for c in cands if c["candidate"] == best["candidate"])
     return {**chosen, "composite": best["composite"]}, scored

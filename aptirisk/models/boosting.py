@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from .. import spec
 from ..functions.text import q
+from ..session import reliable_checkpoint
 
 NUMERIC_INPUTS = ["age", "test_date_year", "test_date_month"] + spec.wide_feature_names()
 CATEGORY_INPUT = "test"
@@ -206,8 +207,8 @@ def probability(kind: str, margin: str = "margin") -> F.Column:
 def per_round_metrics(model, df: DataFrame, rounds: int, kind: str) -> DataFrame:
     """Per round: n, log loss (or RMSE for a regressor on the raw margin) and exact AUC."""
     from ..operators import metrics as M
-    # Persisted: the grouped AUC reads the per-round scores several times.
-    long = round_margins(model, df, rounds).persist()
+    # Stored: the grouped AUC reads the per-round scores several times.
+    long = reliable_checkpoint(round_margins(model, df, rounds))
     if kind == "regressor":
         scored = long.select("round", F.col("margin").alias("p"), F.col("label").cast("double").alias("y"))
         return scored.groupBy("round").agg(
@@ -248,6 +249,7 @@ class FittedBoost:
     best_round: int          # 0-based round kept; the model scores with best_round + 1 trees
     stopped: bool
     curve: list
+    path: str | None = None  # where the model is saved
 
     def add_score(self, assembled: DataFrame, out_col: str, features_col: str = "features") -> DataFrame:
         """Add ``out_col``: probability of label 1 (regressor clipped to [0, 1]) at the kept round."""
@@ -293,7 +295,8 @@ def train_with_patience(name: str, train: DataFrame, valid: DataFrame, s: BoostS
 
 def save_fitted(fb: FittedBoost, path: str, spark) -> None:
     import json
-    fb.model.write().overwrite().save(f"{path}/model")
+    fb.path = f"{path}/model"
+    fb.model.write().overwrite().save(fb.path)
     meta = dict(fb.meta(), curve=fb.curve)
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
@@ -303,7 +306,7 @@ def load_fitted(path: str, spark) -> FittedBoost:
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
     s = BoostSettings(**meta["settings"])
     return FittedBoost(meta["name"], s, load_model(f"{path}/model", s.kind), meta["best_round"], meta["stopped"],
-                       meta["curve"])
+                       meta["curve"], f"{path}/model")
 
 
 def learning_curve_table(model, train: DataFrame, valid: DataFrame, rounds: int) -> DataFrame:
@@ -322,11 +325,20 @@ def learning_curve_table(model, train: DataFrame, valid: DataFrame, rounds: int)
                                             "valid_log_loss", "valid_auc")
 
 
-def importance_table(spark, model) -> DataFrame:
-    """Feature name and share of the total split gain (MLlib's normalised importances)."""
-    imp = model.featureImportances.toArray().tolist()
-    rows = [(FEATURE_NAMES[i], float(imp[i]) if i < len(imp) else 0.0) for i in range(len(FEATURE_NAMES))]
-    return spark.createDataFrame(rows, "feature string, importance double")
+def kept_nodes(spark, fb: FittedBoost) -> DataFrame:
+    """The node table of a saved model, of the trees it scores with: tree and the node's fields."""
+    nodes = spark.read.parquet(f"{fb.path}/data")
+    return nodes.where(F.col("treeID") <= fb.best_round).select(F.col("treeID").alias("tree"), "nodeData.*")
+
+
+def importance_table(spark, fb: FittedBoost) -> DataFrame:
+    """Feature name and its share of the total split gain: gain times rows, over all splits of the kept trees."""
+    splits = kept_nodes(spark, fb).where("leftChild >= 0").groupBy(F.col("split.featureIndex").alias("at")).agg(
+        F.sum(F.col("gain") * F.col("rawCount")).alias("gain")).collect()
+    gains = {r["at"]: r["gain"] for r in splits}
+    total = sum(gains.values()) or 1.0
+    return spark.createDataFrame([(name, gains.get(i, 0.0) / total) for i, name in enumerate(FEATURE_NAMES)],
+                                 "feature string, importance double")
 
 
 def top_k(importances: DataFrame, k: int = 30) -> DataFrame:

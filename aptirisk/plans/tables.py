@@ -88,7 +88,7 @@ def build_wide_table(spark: SparkSession, data_dir: str, spine: str, stage_dir:
 
 
 def wide_table_path(spark: SparkSession, data_dir: str, spine: str) -> str:
-    return work_path(spark, "tables", spine, key=input_key(spark, data_dir))
+    return work_path(spark, "tables", spine, key=input_key(spark, data_dir, ("a_sittings", "b_sittings", spine)))
 
 
 def write_wide_table(spark: SparkSession, data_dir: str, spine: str = "train_labels",

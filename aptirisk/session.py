@@ -13,8 +13,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Tables that saved wide tables, models and bundles are made from.
+# Tables that saved results are made from; models and bundles depend on the labelled ones only.
 SAVED_FROM = ("a_sittings", "b_sittings", "train_labels", "score_requests")
+TRAINED_FROM = ("a_sittings", "b_sittings", "train_labels")
 
 # Settings a job session should carry: adaptive execution re-plans joins and
 # coalesces shuffle partitions at runtime and splits skewed join partitions.

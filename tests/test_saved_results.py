@@ -23,7 +23,7 @@ NAMES = ("a_sittings", "b_sittings", "train_labels", "score_requests")
 @pytest.fixture
 def own_copy(small_dir, tmp_path):
     for name in NAMES:
-        shutil.copy(f"{small_dir}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{tmp_path}/{name}.parquet")
     return str(tmp_path)
 
 
@@ -41,7 +41,7 @@ def test_features_need_only_their_own_table(spark, own_copy, tmp_path):
     assert features.featurize_a(spark, f"{own_copy}/nothing").count() == 0
     only_b = tmp_path / "only_b"
     only_b.mkdir()
-    shutil.copy(f"{own_copy}/b_sittings.parquet", only_b)
+    shutil.copyfile(f"{own_copy}/b_sittings.parquet", f"{only_b}/b_sittings.parquet")
     assert features.featurize_a(spark, str(only_b)).count() == 0 < features.featurize_b(spark, str(only_b)).count()
 
 
@@ -84,12 +84,12 @@ def test_density_equals_direct_calculation(spark, small_dir):
 def test_stream_reads_old_files_and_folders_of_part_files(spark, small_dir, tmp_path):
     source, store = f"{tmp_path}/in", f"{tmp_path}/store"
     spark.read.parquet(f"{small_dir}/a_sittings.parquet").repartition(3).write.parquet(f"{source}/a_sittings.parquet")
-    shutil.copy(f"{small_dir}/b_sittings.parquet", f"{source}/b_sittings.parquet")
+    shutil.copyfile(f"{small_dir}/b_sittings.parquet", f"{source}/b_sittings.parquet")
     run_feature_store(spark, source, f"{store}/table", f"{store}/checkpoint")
     first = spark.read.parquet(f"{store}/table").count()
     assert first == sum(spark.read.parquet(f"{small_dir}/{t}.parquet").count() for t in NAMES[:2])
     late = f"{source}/b_sittings_late.parquet"
-    shutil.copy(f"{small_dir}/b_sittings.parquet", late)
+    shutil.copyfile(f"{small_dir}/b_sittings.parquet", late)
     os.utime(late, (1_500_000_000, 1_500_000_000))
     run_feature_store(spark, source, f"{store}/table", f"{store}/checkpoint")
     assert spark.read.parquet(f"{store}/table").count() == first + spark.read.parquet(late).agg(F.count("*")).first()[0]
