@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from .. import spec
+from ..functions.text import q
 
 # Largest scan that is spread over the cores before its lists are parsed.
 SPREAD_BYTES = 1 << 30
@@ -30,11 +31,23 @@ def text_schema(layout: spec.Layout) -> T.StructType:
                          for c in spec.ID_COLUMNS + layout.columns])
 
 
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV export (one file or a folder of them) with every cell as unchanged text; an empty cell is NULL.
+
+    Quoted cells may hold commas, line breaks and doubled quotes; backslashes mean nothing. A file is
+    read by one task, since a line break may belong to a cell: a large export should have several files.
+    """
+    raw = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=True, lineSep="\n",
+                         maxCharsPerColumn=-1, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return raw.select(*[F.when(F.col(q(c)) != "", F.col(q(c))).alias(c) for c in raw.columns])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one input table by name from ``data_dir``."""
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return spark.read.csv(path, header=True, inferSchema=True)
+        table = read_csv_text(spark, path)
+        return table.withColumn("label", F.col("label").cast("int")) if "label" in table.columns else table
     return spark.read.parquet(path)
 
 
@@ -50,8 +63,7 @@ def read_sittings(spark: SparkSession, data_dir: str, test: str, fmt: str = "par
     path = table_path(data_dir, SITTING_TABLES[test], fmt)
     try:
         if fmt == "csv":
-            raw = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"',
-                                 multiLine=False)
+            raw = read_csv_text(spark, path)
         else:
             raw = spark.read.parquet(path)
     except AnalysisException as exc:
