@@ -111,3 +111,12 @@ def clip_unit(c) -> Column:
             .when(c < 0, F.lit(0.0))
             .when(c > 1, F.lit(1.0))
             .otherwise(c))
+
+
+MONTH_TEXT = r"^[0-9]{4}(0?[1-9]|1[0-2])(\.0)?$"  # a year and a month, as exports write them
+
+
+def readable_month(c: str) -> Column:
+    """The test month as the number YYYYMM; NULL unless the text is a year and a month."""
+    month = F.substring(c, 1, 4).cast("int") * 100 + F.regexp_extract(c, MONTH_TEXT, 1).cast("int")
+    return F.when(F.col(c).rlike(MONTH_TEXT), month)

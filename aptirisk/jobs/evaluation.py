@@ -7,12 +7,12 @@ skipped for that model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import spec
 from . import sqlparts as S
-from ..functions.text import clip_unit
+from ..functions.text import clip_unit, readable_month
 from ..operators import metrics as M
 from ..operators.blend import (expand_candidates, mean_blend, random_weight_candidates, usable,
                                weighted_blend)
@@ -22,7 +22,6 @@ from ..sources.sinks import write_predictions_csv
 from ..sources.tables import read_table, tagged_sittings
 
 MODELS = spec.MODEL_COLUMNS
-MONTH_TEXT = r"^[0-9]{4}(0?[1-9]|1[0-2])(\.0)?$"  # a year and a month, as exports write them
 
 
 def distinct_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,24 +229,47 @@ def calibrated_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "model", "n", "auc", "brier", "ece", "composite")
 
 
+def _final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """test_id, label and the calibrated blend (score) of every labelled sitting with all three scores."""
+    wide = labelled_scores(spark, data_dir)
+    cal = calibrate_wide(wide, fit_calibrators(long_scores(wide)))
+    complete = " AND ".join(f"`{m}_cal` IS NOT NULL" for m in MODELS)
+    return cal.where(complete).select("test_id", "label", weighted_blend(
+        {f"{m}_cal": w for m, w in spec.SHIPPED_WEIGHTS.items()}, clip_inputs=()).alias("score"))
+
+
 def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test month: mean calibrated blend of the stored scores against the observed positive rate.
 
     A scored sitting counts once in each month its records name, or under NULL if none is readable.
     """
-    wide = labelled_scores(spark, data_dir)
-    cal = calibrate_wide(wide, fit_calibrators(long_scores(wide)))
-    complete = " AND ".join(f"`{m}_cal` IS NOT NULL" for m in MODELS)
-    scored = cal.where(complete).select("test_id", "label", weighted_blend(
-        {f"{m}_cal": w for m, w in spec.SHIPPED_WEIGHTS.items()}, clip_inputs=()).alias("score"))
-    date = F.col("test_date")
-    month = F.substring(date, 1, 4).cast("int") * 100 + F.regexp_extract(date, MONTH_TEXT, 1).cast("int")
-    months = tagged_sittings(spark, data_dir, columns=lambda lay: [F.col("test_id"), date]).where(
-        date.rlike(MONTH_TEXT)).select("test_id", month.alias("test_month")).distinct()
-    return scored.join(months, "test_id", "left").groupBy("test_month").agg(
+    months = tagged_sittings(spark, data_dir, columns=lambda lay: [F.col("test_id"), readable_month("test_date").alias("test_month")]).where(
+        "test_month IS NOT NULL").select("test_id", "test_month").distinct()
+    return _final_scores(spark, data_dir).join(months, "test_id", "left").groupBy("test_month").agg(
         F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg(F.col("label").cast("double")).alias("positive_rate"))
 
 
+def cutoff_table(scored: DataFrame) -> DataFrame:
+    """For every cut-off from 0 to 1 in thousandths: rows flagged, those with label 1 among them, and both as shares.
+
+    ``scored`` has score and label. A row is flagged if its score, rounded to 9 decimals, is at least the cut-off.
+    """
+    highest = F.floor(F.col("score").cast("decimal(12,9)") * 1000).cast("int")  # the last cut-off that flags the row
+    counts = scored.groupBy(highest.alias("cutoff_permille")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("hits"))
+    all_cutoffs = scored.sparkSession.range(1001).select(F.col("id").cast("int").alias("cutoff_permille")).join(counts, "cutoff_permille", "left")
+    # 1,001 rows, however many were scored.
+    from_here = Window.orderBy(F.col("cutoff_permille").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    table = all_cutoffs.select("cutoff_permille", *[F.coalesce(F.sum(c).over(from_here), F.lit(0)).alias(name) for c, name in (("n", "flagged"), ("hits", "caught"))])
+    every = F.max("caught").over(Window.partitionBy())
+    return table.select("*", F.when(every > 0, F.col("caught") / every).alias("caught_share"),
+                        F.when(F.col("flagged") > 0, F.col("caught") / F.col("flagged")).alias("hit_rate"))
+
+
+def risk_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sittings each cut-off of the final risk score flags, and what share of later accidents it catches."""
+    return cutoff_table(_final_scores(spark, data_dir))
+
+
 # ---- blend weights -----------------------------------------------------------
 
 def _complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from aptirisk.jobs import audits, evaluation, features, history, training_log
+from aptirisk.jobs import audits, evaluation, features, history, known_history, training_log
 
 from .compare import compare_job
 from .conftest import duck_for
@@ -27,7 +27,7 @@ JOBS = [
     (evaluation, "blend_weighted"), (evaluation, "prediction_audit"), (evaluation, "model_report"),
     (evaluation, "blend_candidates_score"),
     (training_log, "training_time_summary"), (training_log, "training_log_report"),
-    (training_log, "early_stopping"),
+    (training_log, "early_stopping"), (known_history, "known_history"),
 ]
 
 

@@ -58,3 +58,20 @@ def test_table_profile_counts_missing_cells(spark, odd_dir):
             missing = sum(v is None or v != v for v in frame[name].to_pylist())
             assert (got[table, name].row_count, got[table, name].null_count) == (len(frame), missing)
     assert got["model_scores", "scored_at"].data_type == "timestamp_ntz" and got["train_labels", "label"].data_type == "int"
+
+
+def test_cutoffs_count_what_they_flag(spark):
+    rows = [(0.02, 0), (0.05, 1), (0.05, 0), (0.3, 1), (1.0, 0), (0.0, 0), (0.0499999999, 0)]
+    got = evaluation.cutoff_table(spark.createDataFrame(rows, "score double, label int")).collect()
+    assert sorted(r.cutoff_permille for r in got) == list(range(1001))
+    for r in got:
+        flagged = [label for score, label in rows if round(score, 9) >= r.cutoff_permille / 1000]
+        assert tuple(r)[1:] == (len(flagged), sum(flagged), sum(flagged) / 2, sum(flagged) / len(flagged))
+    none = evaluation.cutoff_table(spark.createDataFrame([(0.5, 0)], "score double, label int")).where("cutoff_permille in (500, 501)").collect()
+    assert {tuple(r) for r in none} == {(500, 1, 0, None, 0.0), (501, 0, 0, None, None)}
+
+
+def test_cutoffs_of_stored_scores(spark, odd_dir):
+    got = evaluation.risk_cutoffs(spark, odd_dir).orderBy("cutoff_permille").collect()
+    assert got[0].flagged == evaluation._final_scores(spark, odd_dir).count() > 0
+    assert all(a.flagged >= b.flagged and a.caught >= b.caught for a, b in zip(got, got[1:]))
