@@ -5,12 +5,13 @@ Plan, per input folder:
 1. Each sitting type is read as text, featurised in its scan stage (no
    shuffle) and written to an intermediate Parquet table. This cuts lineage:
    the long text lists are parsed exactly once even if a later stage is retried.
-2. The spine (labels or score requests) is left-joined on test_id to both
-   feature tables (one shuffle on test_id; repeated records fan out).
-3. Person history (previous-sitting values, gaps, deltas, profiles) is added by
-   the segmented history operator: one shuffle of the wide rows, skew-safe for
+2. The spine (labels or score requests) is left-joined on test_id to the records
+   of both types; repeated records fan out.
+3. Person history (previous-sitting values, gaps, deltas, profiles) reads a few
+   columns of the feature tables only. The segmented history operator is skew-safe for
    the placeholder person.
-4. Products and indexes are row expressions. The result is written as wide
+4. Its rows are joined to the features by record number, which shuffles the wide
+   rows once. Products and indexes are row expressions. The result is written as wide
    Parquet (one column per feature, so later readers prune columns); the
    ``features`` map form is a projection of it.
 """
@@ -30,6 +31,7 @@ from ..sources.tables import empty_sittings, read_optional_sittings, read_table,
 
 ID_OUT = ["test_id", "primary_key", "test_date", "age", "test_date_year", "test_date_month"]
 DELTA_ORDER = ("age", "a1_2_mean", "b10_1")
+RECORD = "__record"  # a number of its own for every row of the feature tables
 
 
 def featurised_sittings(spark: SparkSession, data_dir: str, stage_dir: str, fmt: str = "parquet",
@@ -37,7 +39,7 @@ def featurised_sittings(spark: SparkSession, data_dir: str, stage_dir: str, fmt:
     """Wide features of all sittings (both types, other type's columns NULL), with ``source``.
 
     A missing source counts as empty. With ``materialise`` each type is written
-    to ``stage_dir/<type>`` (replacing an earlier copy) and read back.
+    to ``stage_dir/<type>`` (replacing an earlier copy) and read back, with a record number.
     """
     frames = read_optional_sittings(spark, data_dir, fmt)
     parts = []
@@ -49,28 +51,28 @@ def featurised_sittings(spark: SparkSession, data_dir: str, stage_dir: str, fmt:
         wide = wide_sittings(spread(raw), layout).withColumn("source", F.lit(test))
         if materialise:
             path = f"{stage_dir}/features_{test}"
-            write_parquet(wide, path)
+            number = F.monotonically_increasing_id() * 2 + int(test == "B")
+            write_parquet(wide.withColumn(RECORD, number), path)
             wide = spark.read.parquet(path)
         parts.append(wide)
     return union_ragged(parts)
 
 
-def add_history(rows: DataFrame, test_col: str = "test") -> DataFrame:
-    """Previous-sitting values, gap, deltas, products, indexes and person profiles.
+def history_columns(rows: DataFrame) -> DataFrame:
+    """Previous-sitting values, gap, deltas and person profiles beside the spine columns and record number of ``rows``.
 
     Lags and deltas use their own row orders (ties inside one sitting id are
     broken by different values), computed in the same segmented pass.
     """
-    rows = rows.withColumnRenamed("age", "__age_int").withColumn("age", F.col("__age_int").cast("double"))
     hist = person_history(
-        rows,
+        rows.withColumn("age", F.col("age").cast("double")),
         [LagSpec(values=spec.LAG_VALUES),
          LagSpec(values=DELTA_ORDER, order=DELTA_ORDER, out_prefix="__dprev_")],
-        profile=True, test_col=test_col, age_col="age")
+        profile=True, test_col="test", age_col="age")
     deltas = [(F.col(v) - F.col(f"__dprev_{v}")).alias(o) for o, v in spec.DELTA_VALUES.items()]
-    products = [(F.col(a) * F.col(b)).alias(o) for o, (a, b) in spec.RISK_PRODUCTS.items()]
-    out = hist.select("*", gap_since().alias("test_gap_time"), *deltas, *products, *risk_index_columns())
-    return out.drop("age").withColumnRenamed("__age_int", "age")
+    inputs = {"primary_key", "test_date_numeric", *spec.LAG_VALUES, *DELTA_ORDER}
+    kept = [c for c in hist.columns if c not in inputs and not c.startswith("__dprev_")]
+    return hist.select(*kept, gap_since().alias("test_gap_time"), *deltas)
 
 
 def build_wide_table(spark: SparkSession, data_dir: str, spine: str, stage_dir: str,
@@ -80,11 +82,14 @@ def build_wide_table(spark: SparkSession, data_dir: str, spine: str, stage_dir:
     spine_cols = ["test_id", "test"] + (["label"] if with_label else [])
     s = read_table(spark, data_dir, spine).select(*spine_cols)
     feats = featurised_sittings(spark, data_dir, stage_dir, fmt)
-    rows = s.join(feats.drop("source"), "test_id", "left")
+    inputs = dict.fromkeys(["primary_key", "test_date_numeric", *spec.LAG_VALUES, *DELTA_ORDER])
+    rows = s.join(feats.select("test_id", RECORD, *inputs), "test_id", "left")
     # An unmatched spine row has no test month: its date is unknown (0), like a bad month.
     rows = rows.withColumn("test_date_numeric", F.coalesce(F.col("test_date_numeric"), F.lit(0.0)))
-    hist = add_history(rows)
-    return hist.select(*spine_cols, *ID_OUT[1:], *spec.wide_feature_names())
+    wide = history_columns(rows).join(feats.drop("source", "test_id"), RECORD, "left").withColumn(
+        "test_date_numeric", F.coalesce(F.col("test_date_numeric"), F.lit(0.0)))
+    products = [(F.col(a) * F.col(b)).alias(o) for o, (a, b) in spec.RISK_PRODUCTS.items()]
+    return wide.select("*", *products, *risk_index_columns()).select(*spine_cols, *ID_OUT[1:], *spec.wide_feature_names())
 
 
 def wide_table_path(spark: SparkSession, data_dir: str, spine: str) -> str:
