@@ -293,15 +293,42 @@ def blend_candidates_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.evaluate(rows, ["candidate"]).select("candidate", "n", "auc", "brier", "ece", "composite")
 
 
+FINE_BINS = 100  # score intervals in each calibration bin that bound a candidate's AUC
+
+
+def composite_bounds(rows: DataFrame, candidates: list[dict]) -> list[tuple[int, float, float]]:
+    """Least and greatest composite that each candidate can have, from counts of its scores by interval.
+
+    Brier score and calibration error are exact. The AUC is known but for pairs within an interval.
+    Candidates and intervals are few, so tasks send a bounded table, and no copy of the rows is kept.
+    """
+    p, y = F.col("p"), F.col("y")
+    counts = expand_candidates(rows, candidates).groupBy(
+        "candidate", M.bin_index().alias("bin"), F.floor(p * spec.ECE_BINS * FINE_BINS).alias("fine")).agg(
+        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"), F.sum(p).alias("p"), F.sum(F.pow(p - y, 2)).alias("sq")).toPandas()
+    out = []
+    for candidate, own in counts.sort_values(["bin", "fine"]).groupby("candidate"):
+        n, pairs = own["pos"].sum() + own["neg"].sum(), own["pos"].sum() * own["neg"].sum()
+        below = own["neg"].cumsum() - own["neg"]
+        bins = own.groupby("bin")[["pos", "neg", "p"]].sum()
+        rest = 0.25 * own["sq"].sum() / n + 0.25 * (bins["p"] - bins["pos"]).abs().sum() / (n + M.ECE_DENOM_EPS)
+        worst, best = ((own["pos"] * x).sum() / pairs if pairs else float("nan") for x in (below, below + own["neg"]))
+        out.append((int(candidate), 0.5 * (1 - best) + rest, 0.5 * (1 - worst) + rest))
+    return out
+
+
 def search_blend_weights(rows: DataFrame, n_candidates: int = 70, seed: int = 42) -> tuple[dict, DataFrame]:
-    """Evaluate ``n_candidates`` seeded weight sets in one grouped job; return the best.
+    """The best of ``n_candidates`` seeded weight sets (lowest composite, earliest on ties), and what the last ones scored.
 
-    ``rows`` holds ``y`` and the three clipped scores. Returns the best
-    candidate (lowest composite, earliest on ties) and the per-candidate table.
+    ``rows`` holds ``y`` and the three clipped scores. Bounds from one pass rule out most
+    candidates; only those that can still win are evaluated exactly.
     """
     cands = random_weight_candidates(n_candidates, seed)
-    # Persisted while the grouped metrics read the expanded candidate rows several times.
-    expanded = expand_candidates(rows, cands).persist()
+    bounds = composite_bounds(rows, cands)
+    limit = min((high for _, _, high in bounds), default=0.0) + 1e-9
+    able = {k for k, low, _ in bounds if not low > limit}  # without a class the bounds are unknown and all stay
+    # Persisted while the grouped metrics read the remaining candidates' rows several times.
+    expanded = expand_candidates(rows, [c for c in cands if c["candidate"] in able] or cands[:1]).persist()
     evaluated = M.evaluate(expanded, ["candidate"])
     scored = rows.sparkSession.createDataFrame(evaluated.collect(), evaluated.schema)
     expanded.unpersist()

@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from aptirisk.jobs import audits, evaluation, history
+from aptirisk.operators import metrics
+from aptirisk.operators.blend import expand_candidates, random_weight_candidates
 
 
 def test_segments_cover_every_person(spark, odd_dir):
@@ -75,3 +78,18 @@ def test_cutoffs_of_stored_scores(spark, odd_dir):
     got = evaluation.risk_cutoffs(spark, odd_dir).orderBy("cutoff_permille").collect()
     assert got[0].flagged == evaluation._final_scores(spark, odd_dir).count() > 0
     assert all(a.flagged >= b.flagged and a.caught >= b.caught for a, b in zip(got, got[1:]))
+
+
+def test_blend_search_finds_the_winner_of_the_full_search(spark, odd_dir):
+    rng = np.random.default_rng(7)
+    scores = rng.beta(1, 12, (4000, 3))
+    labels = (rng.random(4000) < scores @ [0.6, 0.3, 0.1] * 2).astype(float)
+    made = spark.createDataFrame([(float(y), *map(float, s)) for y, s in zip(labels, scores)], ["y", *evaluation.MODELS])
+    for rows in (made, evaluation._complete_rows(spark, odd_dir)):
+        candidates = random_weight_candidates(70, 42)
+        full = {r.candidate: r.composite for r in metrics.evaluate(expand_candidates(rows, candidates), ["candidate"]).collect()}
+        bounds = {k: (low, high) for k, low, high in evaluation.composite_bounds(rows, candidates)}
+        assert all(bounds[k][0] - 1e-9 <= full[k] <= bounds[k][1] + 1e-9 for k in full)
+        best, scored = evaluation.search_blend_weights(rows)
+        assert best["candidate"] == min(full, key=lambda k: (full[k], k)) and best["composite"] == pytest.approx(full[best["candidate"]])
+    assert evaluation.search_blend_weights(made)[1].count() < 35
