@@ -2,8 +2,9 @@
 
 The benchmark's normalised word windows form a hash set that every task holds; each
 document is scanned once against it and every hit is confirmed on the words themselves.
-The set's size is checked: a benchmark of more than ``BLOCK_BYTES`` of text is scanned
-in blocks of items, each block's findings added to those before.
+The set's size is checked: a benchmark of more than ``BLOCK_BYTES`` of text is dealt to
+blocks of items. The documents are scanned for one block after the other, so tasks hold one
+block at a time, and only what was found is stored and joined to the documents at the end.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from aptirisk.llm import bytetext
 from aptirisk.llm.naming import free_names
+from aptirisk.llm.workspace import stored
 
 BLOCK_BYTES = 4 << 20
 WINDOW_WORDS = 10
@@ -79,14 +81,38 @@ def find(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, np.ndarray, lis
     return bytetext.covered(np.concatenate(begin), np.concatenate(end), len(words)), first, items, (starts, ends)
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The items (id as text, text), at most about ``BLOCK_BYTES`` of text at a time."""
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The items (id as text, text) in parts of at most about ``BLOCK_BYTES`` of text."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = -(-size // BLOCK_BYTES) or 1
-    for k in range(count):
-        part = items if count == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == k)
-        yield [tuple(r) for r in part.collect()]
+    return [items if count == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == k) for k in range(count)]
+
+
+def _scanned(texts: pa.Array, windows: Windows) -> tuple[np.ndarray, list[np.ndarray], list[set[str]]]:
+    """Words of each text, a bit per word that tells whether a window covers it, and the items found."""
+    hit, first, items, _ = find(texts, windows)
+    return np.diff(first), [np.packbits(hit[a:b]) for a, b in zip(first[:-1], first[1:])], items
+
+
+def _found(docs: DataFrame, blocks: list[DataFrame], window_words: int) -> DataFrame:
+    """Per different text with a hit in any block: its hash, the marks from each block, and all items found."""
+    texts = docs.select(F.md5("text").alias("text_hash"), "text")
+    parts = None
+    for block in blocks:
+        windows = docs.sparkSession.sparkContext.broadcast(Windows([tuple(r) for r in block.collect()], window_words))
+
+        def run(batches: Iterator[pa.RecordBatch], windows=windows) -> Iterator[pa.RecordBatch]:
+            for batch in bytetext.slices(batches):
+                _, masks, items = _scanned(batch.column("text"), windows.value)
+                own = [k for k, mask in enumerate(masks) if mask.any()]
+                yield pa.record_batch([batch.column("text_hash").take(pa.array(own, pa.int64())), pa.array([masks[k].tobytes() for k in own], pa.binary()),
+                                       pa.array([sorted(items[k]) for k in own], pa.list_(pa.string()))], ["text_hash", "mask", "items"])
+
+        part = stored(texts.mapInArrow(run, "text_hash string, mask binary, items array<string>"), "benchmark-hits")
+        windows.destroy()
+        parts = part if parts is None else parts.union(part)
+    return parts.groupBy("text_hash").agg(F.collect_set("mask").alias("masks"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
 
 
 MARKS = ["n_words", "n_hit", "hit_words", "items"]
@@ -103,24 +129,37 @@ def mark(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
     columns, text, width = docs.columns, docs.columns.index("text"), len(docs.columns)
     schema = T.StructType([*docs.schema.fields, T.StructField(names[0], T.LongType()), T.StructField(names[1], T.LongType()),
                            T.StructField(names[2], T.BinaryType()), T.StructField(names[3], T.ArrayType(T.StringType()))])
-    marked = docs
-    for block in _blocks(benchmark):
-        windows = docs.sparkSession.sparkContext.broadcast(Windows(block, window_words))
+    blocks = _blocks(benchmark)
 
-        def run(batches: Iterator[pa.RecordBatch], windows=windows) -> Iterator[pa.RecordBatch]:
+    def result(batch: pa.RecordBatch, n_words: np.ndarray, masks: list[np.ndarray], items: list[set[str]]) -> pa.RecordBatch:
+        ones = [int(np.bitwise_count(m).sum()) for m in masks]
+        more = [pa.array(n_words), pa.array(ones, pa.int64()), pa.array([m.tobytes() for m in masks], pa.binary()),
+                pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
+        return pa.record_batch([*batch.columns[:width], *more], [*columns, *names])
+
+    if len(blocks) == 1:
+        windows = docs.sparkSession.sparkContext.broadcast(Windows([tuple(r) for r in blocks[0].collect()], window_words))
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bytetext.slices(batches):
-                hit, first, items, _ = find(batch.column(text), windows.value)
-                masks = [np.packbits(hit[a:b]) for a, b in zip(first[:-1], first[1:])]
-                if batch.num_columns > width:
-                    masks = [m | np.frombuffer(old, np.uint8) for m, old in zip(masks, batch.column(width + 2).to_pylist())]
-                    items = [own.union(old) for own, old in zip(items, batch.column(width + 3).to_pylist())]
-                ones = [int(np.bitwise_count(m).sum()) for m in masks]
-                more = [pa.array(np.diff(first)), pa.array(ones, pa.int64()), pa.array([m.tobytes() for m in masks], pa.binary()),
-                        pa.array([sorted(x) for x in items], pa.list_(pa.string()))]
-                yield pa.record_batch([*batch.columns[:width], *more], [*columns, *names])
-
-        marked = marked.mapInArrow(run, schema)
-    return marked, names
+                yield result(batch, *_scanned(batch.column(text), windows.value))
+
+        return docs.mapInArrow(scan, schema), names
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bytetext.slices(batches, columns[text]):
+            data, offsets = bytetext.buffer_of(batch.column(text))
+            n_words = np.diff(bytetext.spans(data, offsets, bytetext.WORD_BYTES)[2])
+            masks = [np.zeros(-(-n // 8), np.uint8) for n in n_words.tolist()]
+            for k, found in enumerate(batch.column(width).to_pylist()):
+                for mask in found or ():
+                    masks[k] |= np.frombuffer(mask, np.uint8)
+            yield result(batch, n_words, masks, [set(x or ()) for x in batch.column(width + 1).to_pylist()])
+
+    found = _found(docs, blocks, window_words)
+    nested = docs.select(F.struct(*columns).alias("document"), F.md5("text").alias("text_hash")).join(found, "text_hash", "left")
+    extra = free_names(columns, ["masks", "items"])
+    return nested.select("document.*", F.col("masks").alias(extra[0]), F.col("items").alias(extra[1])).mapInArrow(add, schema), names
 
 
 def cut(texts: pa.Array, masks: list[bytes], max_share: float) -> tuple[pa.Array, np.ndarray]:

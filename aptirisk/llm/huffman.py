@@ -34,6 +34,8 @@ ID_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
     """Code length per id that minimises the total bits with none above ``longest`` (package-merge); 0 for absent ids."""
     used = np.flatnonzero(counts)
+    if len(used) > 1 << longest:
+        raise ValueError(f"codes of at most {longest} bits can't tell {len(used)} ids apart")
     out = np.zeros(len(counts), np.uint8)
     if len(used) < 2:
         out[used] = 1

@@ -25,8 +25,9 @@ from aptirisk.llm.components import stars
 from aptirisk.llm.workspace import stored
 
 SEED = 42
-SHARD_ROWS = 16_000  # fingerprints at home in one shard, about
-SAMPLE_ROWS = 200_000  # fingerprints the shared tree is fitted on, at most about
+SHARD_ROWS = 16_000  # fingerprints at home in one shard, about, while that gives few shards
+FEW_SHARDS, LARGE_SHARD_ROWS = 64, 1_000_000  # beyond them shards grow first: every boundary sends copies to both sides
+SAMPLE_ROWS = 200_000  # fingerprints the shared tree is fitted on, at most about, or 100 a shard
 BRUTE_PAIRS = 1 << 21  # comparisons for which splitting further does not pay
 BLOCK_PAIRS = 1 << 20  # comparisons held in memory at a time
 HASHES = 1 << 15  # shingle hashes held in memory at a time
@@ -191,9 +192,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def near_links(distinct: DataFrame, reach: int) -> DataFrame:
     """Links (a, b) that connect all ``fingerprint`` values within ``reach`` bits of each other."""
     n = distinct.count()
-    every = max(1, -(-n // SAMPLE_ROWS))
+    shards = max(min(-(-n // SHARD_ROWS), FEW_SHARDS), -(-n // LARGE_SHARD_ROWS))
+    every = max(1, -(-n // max(SAMPLE_ROWS, 100 * shards)))
     sample = distinct.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).select("fingerprint").toPandas()["fingerprint"]
-    tree, _ = fit_tree(sample.to_numpy(np.int64).view(np.uint64), -(-n // SHARD_ROWS), reach)
+    tree, _ = fit_tree(sample.to_numpy(np.int64).view(np.uint64), shards, reach)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

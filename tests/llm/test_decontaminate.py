@@ -64,3 +64,12 @@ def test_passages_go_and_clean_texts_stay(spark, block_bytes):
     assert all(plain(t, items)[1] == 0 for t in kept.values())
     assert decontaminate.remove_passages(docs, benchmark.limit(0)).count() == len(rows)
     assert decontaminate.remove_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_repeated_rows_and_a_very_long_text(spark, block_bytes):
+    items = [(1, " ".join(f"a{k}" for k in range(40))), (2, " ".join(f"b{k}" for k in range(40)))]
+    long = " ".join(f"x{k}" for k in range(200_000))
+    rows = [(1, items[0][1])] * 3 + [(None, items[1][1])] * 2 + [(2, f"{long} {items[0][1]} {long}")]
+    marked, names = decontaminate.mark(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    got = sorted((r.doc_id or 0, r[names[0]], r[names[1]], r[names[3]]) for r in marked.collect())
+    assert got == [(0, 40, 40, ["2"])] * 2 + [(1, 40, 40, ["1"])] * 3 + [(2, 400_040, 40, ["1"])]

@@ -64,3 +64,8 @@ def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     huffman.write_token_files(docs, f"{tmp_path}/none", read_vocabulary())
     assert huffman.read_token_files(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_too_many_ids_are_refused_before_anything_is_written():
+    with pytest.raises(ValueError, match="300000 ids"):
+        huffman.code_lengths(np.ones(300_000, np.int64))
