@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aptirisk.llm.workspace import stored
+from aptirisk.llm.workspace import only_last_kept, stored
 
 LINKS_PER_TASK = 200_000
 
@@ -26,6 +26,11 @@ def stars(edges: DataFrame) -> DataFrame:
     neighbours move to a node's least neighbour, then smaller ones do. Each round's links are
     a written table, at most as many as there were edges; a round uses as many tasks as they need.
     """
+    with only_last_kept(edges.sparkSession):
+        return _stars(edges)
+
+
+def _stars(edges: DataFrame) -> DataFrame:
     current = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")), "links")
     before = None
     while True:

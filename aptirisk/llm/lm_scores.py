@@ -172,7 +172,8 @@ def _with_holders(docs: DataFrame) -> DataFrame:
     """doc_id, text and holder: which document a row belongs to, told apart only where an id is repeated."""
     repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id", F.lit(True).alias("again"))
     docs = docs.select("doc_id", "text")
-    docs = docs.withColumn("again", F.lit(False)) if repeated.isEmpty() else docs.join(repeated, "doc_id", "left")
+    # Batches are numbered by the order of rows, which a stored table keeps when a task runs again and a join may not.
+    docs = docs.withColumn("again", F.lit(False)) if repeated.isEmpty() else stored(docs.join(repeated, "doc_id", "left"), "repeated-ids")
     several_rows = F.xxhash64("doc_id").bitwiseOR(F.lit(-1 << 63))
     return docs.select("doc_id", "text", F.when(F.col("doc_id").isNull(), NOBODY).when(F.col("again"), several_rows).otherwise(ONE).cast("long").alias("holder"))
 

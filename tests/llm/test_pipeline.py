@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import numpy as np
 
 import corpus_pipeline
+from aptirisk.session import work_path
 
 
 def prose(rng: np.random.Generator, n: int) -> str:
@@ -37,3 +41,25 @@ def test_stages(spark, tmp_path):
     assert " ".join(item.split()[:12]) not in last[53]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(last)
+
+
+def stored_tables(spark) -> set[str]:
+    return {path for path in glob.glob(f"{work_path(spark)}/*/*") if os.path.isdir(path)}
+
+
+def test_odd_tables_pass_through_all_stages(spark, tmp_path):
+    """Repeated rows, rows without an id, nulls everywhere and names that the stages use themselves."""
+    rng = np.random.default_rng(7)
+    clean = [prose(rng, 120) for _ in range(15)]
+    rows = [(k, t, "en", 1, 1, "x") for k, t in enumerate(clean)] + [(3, clean[3], "en", 1, 1, "x")] * 2
+    rows += [(None, prose(rng, 120), None, None, None, None), (None, prose(rng, 120), "de", 2, 2, "y"), (None, None, None, None, None, None), (90, "", "", 0, 0, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, runs int, fingerprint int, document string")
+    for name, table in (("odd", docs), ("empty", docs.limit(0))):
+        table.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        spark.createDataFrame([(1, prose(rng, 40)), (None, None)], "item_id long, text string").write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+    before = stored_tables(spark)
+    packed = corpus_pipeline.run(spark, f"{tmp_path}/odd")
+    assert len(stored_tables(spark) - before) == 1
+    ids = [r.doc_id for r in packed.select("doc_id").collect()]
+    assert sorted(i for i in ids if i is not None) == list(range(15)) and ids.count(None) == 2
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
