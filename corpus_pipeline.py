@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aptirisk.llm import decontaminate, packing, quality_rules, simhash, substrings
 from aptirisk.llm.tokens import read_vocabulary
-from aptirisk.llm.workspace import stored
+from aptirisk.llm.workspace import only_last_kept, stored
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
 
@@ -62,8 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``data_dir`` and return the packed pieces."""
+    """Apply all stages to the documents of ``data_dir`` and return the packed pieces.
+
+    Each stage's result and what it stored on the way are deleted once the next one's is written. Nulls,
+    empty texts, repeated rows, rows without doc_id and columns with any names pass through all stages as the
+    operators' docstrings say; an empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), f"corpus-{name}")
+    with only_last_kept(spark):
+        for name, stage in STAGES:
+            with only_last_kept(spark):
+                docs = stored(stage(spark, docs, data_dir), f"corpus-{name}")
     return docs
