@@ -50,7 +50,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Batches cut so that each holds about ``size`` bytes of text (or one longer document)."""
+    """Batches cut so that each holds about ``size`` bytes of text (or one longer document).
+
+    At the end, memory that Arrow keeps for reuse goes back to the system: the worker may live on, for other tasks.
+    """
     for batch in batches:
         _, offsets = buffer_of(batch.column(batch.schema.get_field_index(column)))
         start = 0
@@ -59,6 +62,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()
 
 
 def buffer_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
