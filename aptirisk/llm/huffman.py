@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aptirisk.llm import bytetext
 from aptirisk.llm.files import read_files, write_files
-from aptirisk.llm.tokens import encoder, read_vocabulary
+from aptirisk.llm.tokens import encoder, end_task, read_vocabulary
 from aptirisk.llm.workspace import new_folder, stored
 
 LONGEST = 18  # bits in the longest code
@@ -125,6 +125,7 @@ def tokenised(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), pa.array(np.full(len(data), part, np.int32)), pa.array(start + first[:-1]),
                                    pa.array(np.full(len(data), ids.itemsize, np.int32)), pa.array(data, pa.binary())], ["doc_id", "part", "start", "width", "ids"])
             start += int(first[-1])
+        end_task()
 
     kind = dict(docs.dtypes)["doc_id"]
     order = ["doc_id", F.xxhash64("text")]

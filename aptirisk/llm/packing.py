@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aptirisk.llm import bytetext
-from aptirisk.llm.tokens import encoder, read_vocabulary
+from aptirisk.llm.tokens import encoder, end_task, read_vocabulary
 from aptirisk.llm.workspace import stored
 
 CAPACITY = 2048
@@ -56,6 +56,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: i
             yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), data,
                                    pa.array(np.full(len(row), part, np.int32)), pa.array(nth)],
                                   ["doc_id", "piece", "start", "length", "ids", "part", "nth"])
+        end_task()
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(

@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-REMEMBERED = 900_000  # pieces one process keeps, at most about
+REMEMBERED = 700_000  # pieces one process keeps, at most about
+BETWEEN_TASKS = 250_000  # pieces above which those met only once are forgotten at the end of a task
 _CUTS = re.compile(r"(?<!\s) ")
 #: Latin letters, then at most one point or comma: always one or two words to a byte-level tokenizer.
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+[.,]?").fullmatch
@@ -94,6 +95,11 @@ class TextEncoder:
         self.ids = np.concatenate([ids[np.repeat(begin - ends + length, length) + np.arange(self.used)], self.ids])
         self.begin, self.length, self.loose, self.met = (np.concatenate([x, np.zeros_like(x)]) for x in (ends - length, length, loose, np.zeros(len(pieces), np.int64)))
 
+    def rest(self) -> None:
+        """End a task: the process may wait for other work, so it keeps what is worth remembering only."""
+        if self.known > BETWEEN_TASKS:
+            self.forget_rare()
+
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -186,3 +192,9 @@ def encoder(vocabulary: str) -> TextEncoder:
         _encoders.clear()
         _encoders[key] = TextEncoder(vocabulary)
     return _encoders[key]
+
+
+def end_task() -> None:
+    """Let this process's encoder, if it has one, forget what is not worth keeping for the next task."""
+    for own in _encoders.values():
+        own.rest()
