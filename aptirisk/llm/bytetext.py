@@ -8,11 +8,14 @@ Hashes are 64 bits wide; callers that need certainty compare the text of a hit.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+_LIBRARY = ctypes.CDLL(None)
+
 CHUNK = 1 << 16  # bytes hashed at a time
 SLICE_BYTES = 2 << 20  # text handed to a kernel at a time
 
@@ -52,7 +55,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut so that each holds about ``size`` bytes of text (or one longer document).
 
-    At the end, memory that Arrow keeps for reuse goes back to the system: the worker may live on, for other tasks.
+    At the end, memory kept for reuse goes back to the system: the worker may live on, for other tasks.
     """
     for batch in batches:
         _, offsets = buffer_of(batch.column(batch.schema.get_field_index(column)))
@@ -63,6 +66,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             yield batch.slice(start, end - start)
             start = end
     pa.default_memory_pool().release_unused()
+    if hasattr(_LIBRARY, "malloc_trim"):  # where the system's C library can do it
+        _LIBRARY.malloc_trim(0)
 
 
 def buffer_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
