@@ -93,3 +93,8 @@ def test_blend_search_finds_the_winner_of_the_full_search(spark, odd_dir):
         best, scored = evaluation.search_blend_weights(rows)
         assert best["candidate"] == min(full, key=lambda k: (full[k], k)) and best["composite"] == pytest.approx(full[best["candidate"]])
     assert evaluation.search_blend_weights(made)[1].count() < 35
+
+
+def test_final_scores_join_the_labels_once(spark, odd_dir):
+    plan = evaluation._final_scores(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Scan ExistingRDD" in plan
