@@ -68,3 +68,16 @@ def test_contrasts_and_error_ratios(spark):
     got = L.run_chain(b, [], [L.contrast_group(spec.B.contrast), L.error_ratio_group("b1_3", (2, 4)),
                               L.error_ratio_group("b6", (2,))]).first()
     assert got == pytest.approx((3, 1 / (2 + EPS), 2 / (4 + EPS), 3 / (6 + EPS), 2 / (4 + EPS), 1 / (4 + EPS)))
+
+
+def test_lists_of_a_row_are_summarised_together(spark):
+    """More lists add columns, not more array expressions, and odd cells leave those beside them alone."""
+    # Cells made up for this test.
+    df = spark.createDataFrame([("1,,3,", "1,x,+2.5", ".5,2.,1.2.3", None)], "a string, b string, c string, d string")
+    plans = [L.list_stats(df, names)._jdf.queryExecution().optimizedPlan().toString() for names in (["a"], ["a", "b"])]
+    assert plans[0].count("aggregate(") == plans[1].count("aggregate(") > 0
+    row = L.list_stats(df, ["a", "b", "c", "d"]).first()
+    assert [row[f"{n}_count"] for n in "abcd"] == [4, 3, 3, 0]
+    assert [row[f"{n}_non_nan_count"] for n in "abcd"] == [2, 2, 1, 0]
+    assert [row[f"{n}_sum"] for n in "abcd"] == [4.0, 3.5, 2.0, None]
+    assert [row[f"{n}_median"] for n in "abcd"] == [2.0, 1.75, 2.0, None]
