@@ -27,6 +27,20 @@ def test_depth_mapping():
     assert B.depth_for(3, 60) == 3
 
 
+def test_fills_are_learned_from_narrow_reads(spark):
+    names = [f"c{i}" for i in range(150)]
+    rows = spark.range(3).selectExpr(*[f"IF(id = 1, NULL, id + {i}) AS c{i}" for i in range(149)], "CAST(NULL AS DOUBLE) AS c149")
+    widths = []
+
+    class Recorded:
+        def selectExpr(self, *columns):
+            widths.append(len(columns))
+            return rows.selectExpr(*columns)
+
+    assert B.learn_fills(Recorded(), names) == {f"c{i}": i - 1.0 for i in range(149)} | {"c149": 0.0}
+    assert sum(widths) == 150 and max(widths) < 100
+
+
 @pytest.fixture(scope="module")
 def bundle_and_valid(spark, small_dir):
     bundle, report = E.train_ensemble_bundle(spark, small_dir, rounds=4, n_candidates=10)
